@@ -8,4 +8,13 @@ function (``operators``, ``functions``), wired into whole queries in
 ``plans`` and into continuous, checkpointed jobs in ``streaming``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (pandas state and summary helpers)
+# travel with the tasks by value, so executors need not have this package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["config"]

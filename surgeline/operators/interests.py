@@ -21,7 +21,6 @@ from surgeline.functions.text import normalize_tags
 from surgeline.functions.validation import command_error
 from surgeline.sources.requests import distinct_lines, parse_interest_commands
 
-EMPTY_TAGS = F.array().cast("array<string>")
 # Order value placed before every command, for stored tags.
 BEFORE_ALL = -(2 ** 63)
 
@@ -50,7 +49,7 @@ def follow_tags(tagged: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each follow applied alone to its user's stored set."""
     follows = tagged.filter(F.col("action") == "follow")
     joined = follows.join(stored_sets(snapshot), "userId", "left")
-    merged = F.concat(F.coalesce("stored", EMPTY_TAGS), F.col("tags"))
+    merged = F.concat(F.coalesce("stored", F.array().cast("array<string>")), F.col("tags"))
     return joined.select("seq", "userId", F.array_sort(F.array_distinct(merged)).alias("hashtags"))
 
 
@@ -176,7 +175,7 @@ def changelog(tagged: DataFrame, snapshot: DataFrame, bucket: int = 64) -> DataF
     after = (
         cmds.join(held, ["userId", "seq"], "left")
         .join(has_stored, "userId", "left")
-        .withColumn("held", F.coalesce("held", EMPTY_TAGS))
+        .withColumn("held", F.coalesce("held", F.array().cast("array<string>")))
         .withColumn("prev_size", F.lag(F.size("held")).over(per_user))
     )
     known_before = F.when(F.col("idx") == 1, F.coalesce("stored", F.lit(False))).otherwise(F.col("prev_size") > 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        # One machine runs every task in local mode, so its own temporary
+        # folder is shared by all of them.
+        folder = tempfile.mkdtemp(prefix="surgeline-")
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
