@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "surgeline",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     On a cluster, pass the cluster's master and leave the rest to its
@@ -18,6 +18,7 @@ def build_session(master: str = "local[*]", app: str = "surgeline",
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
