@@ -1,0 +1,129 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each constant is a whole query over the input tables registered as views
+under their own names.  Tests run it in DuckDB and compare it with the
+Spark query of the same meaning; queries whose result needs the sequential
+dedup fold are checked against a plain-Python fold instead.
+"""
+
+# Distinct request lines with the body bound to userId and text.
+_PARSED_POSTS = r"""
+WITH lines AS (SELECT DISTINCT ON (seq) seq, ts_ms, body FROM post_requests),
+typed AS (
+  SELECT seq, ts_ms, body,
+         body IS NULL OR NOT coalesce(json_valid(body), false)
+           OR json_type(CASE WHEN json_valid(body) THEN body END) <> 'OBJECT' AS malformed
+  FROM lines),
+parsed AS (
+  SELECT seq, ts_ms, malformed,
+         CASE WHEN NOT malformed THEN json_extract_string(body, '$.userId') END AS userId,
+         CASE WHEN NOT malformed THEN json_extract_string(body, '$.text') END AS text
+  FROM typed)
+"""
+
+_CHECKED_POSTS = _PARSED_POSTS + r""",
+checked AS (
+  SELECT *, CASE
+    WHEN malformed THEN 'malformed'
+    WHEN userId IS NULL OR NOT regexp_matches(userId, '[^\x00-\x20]') THEN 'blank_user'
+    WHEN text IS NULL OR NOT regexp_matches(text, '[^\x00-\x20]') THEN 'blank_text'
+    WHEN length(text) + length(regexp_replace(text, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 280 THEN 'too_long'
+    WHEN NOT regexp_full_match(text, '[\p{L}\p{N}\p{P}\p{Z}]+') THEN 'bad_characters'
+  END AS error
+  FROM parsed)
+"""
+
+PARSED_POST_REQUESTS_SQL = _PARSED_POSTS + "SELECT seq, ts_ms, userId, text, malformed FROM parsed"
+
+VALID_POST_REQUESTS_SQL = _CHECKED_POSTS + "SELECT seq, ts_ms, userId, text FROM checked WHERE error IS NULL"
+
+POST_HASHTAGS_SQL = _PARSED_POSTS + r"""
+SELECT seq, list_sort(list_distinct(regexp_extract_all(text, '#[A-Za-z0-9_]+'))) AS hashtags
+FROM parsed WHERE text IS NOT NULL"""
+
+POST_MENTIONS_SQL = _PARSED_POSTS + r"""
+SELECT seq, list_sort(list_distinct(regexp_extract_all(text, '@[A-Za-z0-9_]+'))) AS mentions
+FROM parsed WHERE text IS NOT NULL"""
+
+# Distinct command lines with the decoded tag list and the refusal reason.
+_CHECKED_COMMANDS = r"""
+WITH lines AS (SELECT DISTINCT ON (seq) seq, ts_ms, userId, action, body FROM interest_commands),
+typed AS (
+  SELECT *, body IS NULL OR NOT coalesce(json_valid(body), false)
+              OR json_type(CASE WHEN json_valid(body) THEN body END) <> 'OBJECT' AS malformed
+  FROM lines),
+decoded AS (
+  SELECT seq, ts_ms, userId, action, malformed,
+         CASE WHEN NOT malformed AND json_type(body, '$.hashtags') = 'ARRAY'
+              THEN CAST(json_extract(body, '$.hashtags') AS VARCHAR[]) END AS hashtags
+  FROM typed),
+checked AS (
+  SELECT *, CASE
+    WHEN malformed THEN 'malformed'
+    WHEN hashtags IS NULL THEN 'no_hashtags'
+    WHEN len(hashtags) = 0 THEN 'empty_hashtags'
+    WHEN list_count(hashtags) < len(hashtags) THEN 'null_tag'
+  END AS error
+  FROM decoded)
+"""
+
+VALID_INTEREST_COMMANDS_SQL = _CHECKED_COMMANDS + """
+SELECT seq, ts_ms, userId, action, hashtags FROM checked WHERE error IS NULL"""
+
+REFUSED_INTEREST_COMMANDS_SQL = _CHECKED_COMMANDS + """
+SELECT seq, ts_ms, userId, action, error FROM checked WHERE error IS NOT NULL"""
+
+# Java's Character.isWhitespace, spelled out for RE2.
+_JAVA_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
+
+NORMALIZED_TAGS_SQL = _CHECKED_COMMANDS + f"""
+SELECT seq, list_transform(hashtags, lambda t: regexp_replace(lower(t), '^{_JAVA_SPACE}+|{_JAVA_SPACE}+$', '', 'g')) AS tags
+FROM checked WHERE error IS NULL"""
+
+# Inbox: one alert per key valued as its earliest record, newest first per user.
+_INBOX = r"""
+WITH records AS (SELECT DISTINCT ON (recordOffset) * FROM alert_records),
+alerts AS (
+  SELECT DISTINCT ON (userId, hashtag, windowStart)
+         userId, hashtag, windowStart, windowEnd, surgeScore, count, msg
+  FROM records ORDER BY userId, hashtag, windowStart, recordOffset),
+inbox AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY userId ORDER BY windowEnd DESC, count DESC, hashtag) AS INT)
+              AS position
+  FROM alerts)
+"""
+
+ALERT_INBOX_SQL = _INBOX + "SELECT * FROM inbox"
+
+TRIMMED_INBOX_SQL = _INBOX + "SELECT * FROM inbox WHERE position <= 20"
+
+POPPED_INBOX_SQL = _INBOX + """
+SELECT userId, hashtag, windowStart, windowEnd, surgeScore, count, msg,
+       CASE WHEN position > 1 THEN CAST(position - 1 AS INT) END AS position, position = 1 AS popped
+FROM inbox"""
+
+USER_ALERT_COUNTS_SQL = _INBOX + """
+SELECT userId, count(*) AS alerts, count(DISTINCT hashtag) AS keywords,
+       max(windowEnd) AS newest_window_end, count(*) > 20 AS over_limit
+FROM inbox GROUP BY userId"""
+
+INBOX_KEYWORD_REACH_SQL = _INBOX + """
+SELECT hashtag, windowStart, max(count) AS count, count(DISTINCT userId) AS users
+FROM inbox GROUP BY hashtag, windowStart"""
+
+ALERT_DELIVERY_LAG_SQL = r"""
+WITH records AS (SELECT DISTINCT ON (recordOffset) *, recordTs - windowEnd AS lag FROM alert_records),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY windowStart ORDER BY lag) AS rn,
+         count(*) OVER (PARTITION BY windowStart) AS n
+  FROM records)
+SELECT windowStart, count(*) AS records, min(lag) AS min_lag, max(lag) AS max_lag,
+       max(CASE WHEN rn = (n + 1) // 2 THEN lag END) AS median_lag,
+       count(*) - count(DISTINCT (userId, hashtag)) AS repeats
+FROM ranked GROUP BY windowStart"""
+
+DISTINCT_ALERT_RECORDS_SQL = "SELECT DISTINCT ON (recordOffset) * FROM alert_records"
+
+ALERT_RECORD_FIELDS_SQL = """
+SELECT userId, hashtag, windowStart, windowEnd, surgeScore, count, msg
+FROM (SELECT DISTINCT ON (recordOffset) * FROM alert_records)"""
