@@ -78,22 +78,12 @@ def utf16_units(text: Column) -> Column:
 
 
 def java_hash(text: Column) -> Column:
-    """Java ``String.hashCode`` of ``text``: h = 31*h + unit over UTF-16 units.
+    """Java ``String.hashCode`` of ``text``: h = 31*h + unit over UTF-16 units,
+    modulo 2^32, read as a signed 32-bit integer.
 
-    Evaluated modulo 2^32 with a higher-order fold over the hex digits of
-    the UTF-16BE encoding, then read as a signed 32-bit integer.
+    Evaluated in the JVM by calling the static ``java.util.Objects.hashCode``.
     """
-    hexed = F.hex(F.encode(text, "UTF-16BE"))
-    units = F.length(hexed) / 4
-    folded = F.aggregate(
-        F.sequence(F.lit(0), (units - 1).cast("int")),
-        F.lit(0).cast("long"),
-        lambda h, i: F.pmod(
-            h * 31 + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
-            F.lit(2 ** 32)),
-    )
-    unsigned = F.when(units == 0, F.lit(0).cast("long")).otherwise(folded)
-    return F.when(unsigned >= 2 ** 31, unsigned - 2 ** 32).otherwise(unsigned).cast("int")
+    return F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("int")
 
 
 def alert_message(hashtag: Column, count: Column) -> Column:

@@ -3,25 +3,25 @@
 Rule: within one key, taken in arrival order, a row is a duplicate when the
 last *accepted* row of the key has a time greater than its own time minus
 the period; refused rows never extend the period.  This is a sequential fold,
-so ``lag`` or ``dropDuplicates`` give wrong answers.  It is computed in three
-steps that keep the Python part small:
+so ``lag`` or ``dropDuplicates`` give wrong answers.  It is computed in one
+pass over rows partitioned by key and sorted by arrival:
 
-1. A running maximum of earlier times per key (a Spark window).  A row whose
-   time is at least that maximum plus the period is accepted whatever came
-   before, so it starts a new *segment*; segments fold independently.
-2. In a segment whose rows all lie within one period of its first row, the
-   first row is accepted and every other row refused -- no fold needed.
-   Rows that do not raise the running maximum are always refused, because
-   an accepted row is later than every earlier row of its key.
-3. The remaining rows (keys repeated densely for longer than a period) are
-   folded per segment with ``applyInPandas``: accepted rows form the chain
-   ``next = first row whose running maximum reaches this time + period``,
-   found with a vectorised binary search, so the work per segment is linear.
+1. Window functions give each row the largest earlier time of its key
+   (``prev``).  A row at least one period past ``prev`` is accepted whatever
+   came before, and starts a *segment*.  An accepted row is always later
+   than every earlier row of its key, so a row not past ``prev`` is refused.
+2. While the running maximum stays within one period of the segment's first
+   row, every later row of the segment is refused.  Most keys end here.
+3. Past that point (a key repeated densely for longer than a period) the
+   accepted rows form a chain: the first row whose running maximum reaches
+   the previous accepted time plus the period.  A ``mapInPandas`` step walks
+   that chain with a vectorised binary search, carrying the chain across
+   Arrow batches, so the Python work is linear and touches only those rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,18 +32,32 @@ from pyspark.sql import types as T
 from surgeline import config
 
 
-def _chain_fold(order_col: str, time_col: str, period_ms: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="stable")
-        times = pdf[time_col].to_numpy(dtype=np.int64)
-        running = np.maximum.accumulate(times)
-        accepted = np.zeros(len(times), dtype=bool)
-        i = 0
-        while i < len(times):
-            accepted[i] = True
-            i = int(np.searchsorted(running, times[i] + period_ms, side="left"))
-        return pdf.assign(duplicate=~accepted)
-    return fold
+def _decide(keys: list[str], time_col: str, period_ms: int):
+    group_cols = keys + ["_seg_first"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry_key, carry_last = None, None
+        for pdf in batches:
+            duplicate = ~pdf["_reset"].to_numpy(dtype=bool)
+            chained = pdf["_chain"].to_numpy(dtype=bool)
+            if chained.any():
+                rows = pdf.loc[chained]
+                for key, grp in rows.groupby(group_cols, sort=False, dropna=False):
+                    times = grp[time_col].to_numpy(dtype=np.int64)
+                    running = np.maximum.accumulate(times)
+                    accepted = np.zeros(len(times), dtype=bool)
+                    if key == carry_key:
+                        i = int(np.searchsorted(running, carry_last + period_ms, side="left"))
+                    else:
+                        i, carry_last = 0, None
+                    while i < len(times):
+                        accepted[i] = True
+                        carry_last = int(times[i])
+                        i = int(np.searchsorted(running, times[i] + period_ms, side="left"))
+                    carry_key = key
+                    duplicate[grp.index.to_numpy() - pdf.index[0]] = ~accepted
+            yield pdf.drop(columns=["_reset", "_chain", "_seg_first"]).assign(duplicate=duplicate)
+    return run
 
 
 def dedupe_in_order(rows: DataFrame, keys: Sequence[str], order_col: str = "seq",
@@ -54,34 +68,21 @@ def dedupe_in_order(rows: DataFrame, keys: Sequence[str], order_col: str = "seq"
     """
     keys = list(keys)
     by_key = Window.partitionBy(*keys).orderBy(order_col)
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = F.col(time_col)
-
-    marked = (
-        rows.withColumn("_prev_max", F.max(t).over(before))
-        .withColumn("_reset", F.col("_prev_max").isNull() | (t >= F.col("_prev_max") + period_ms))
-        .withColumn("_seg", F.sum(F.col("_reset").cast("long")).over(upto))
-    )
-    segment = Window.partitionBy(*keys, "_seg")
+    prev = F.max(t).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    reset = F.col("_prev").isNull() | (t >= F.col("_prev") + period_ms)
+    first = F.last(F.when(F.col("_reset"), t), ignorenulls=True).over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = F.greatest(F.col("_prev"), t)
     marked = (
-        marked.withColumn("_seg_max", F.max(t).over(segment))
-        .withColumn("_seg_first", F.min_by(t, F.col(order_col)).over(segment))
-        .withColumn("_dense", F.col("_seg_max") >= F.col("_seg_first") + period_ms)
-    )
-    out_cols = rows.columns
-    simple = (
-        marked.filter(~F.col("_dense") | (~F.col("_reset") & (t <= F.col("_prev_max"))))
-        .select(*out_cols, (~F.col("_reset")).alias("duplicate"))
-    )
-    dense = marked.filter(F.col("_dense") & (F.col("_reset") | (t > F.col("_prev_max"))))
-    schema = T.StructType(
-        [rows.schema[c] for c in out_cols] + [T.StructField("_seg", T.LongType())]
-        + [T.StructField("duplicate", T.BooleanType())])
-    folded = (
-        dense.select(*out_cols, "_seg")
-        .groupBy(*keys, "_seg")
-        .applyInPandas(_chain_fold(order_col, time_col, period_ms), schema)
-        .drop("_seg")
+        rows.repartition(*keys)
+        .withColumn("_prev", prev)
+        .withColumn("_reset", reset)
+        .withColumn("_seg_first", first)
+        .withColumn("_chain", ~F.col("_reset") & (t > F.col("_prev"))
+                    & (running >= F.col("_seg_first") + period_ms))
+        .drop("_prev")
+        .sortWithinPartitions(*keys, order_col)
     )
-    return simple.unionByName(folded)
+    schema = T.StructType([rows.schema[c] for c in rows.columns] + [T.StructField("duplicate", T.BooleanType())])
+    return marked.mapInPandas(_decide(keys, time_col, period_ms), schema)

@@ -35,10 +35,12 @@ def running_max_before(rows: DataFrame, bounds: tuple[int, int], chunks: int,
     """
     lo, hi = bounds
     width = max(1, (hi - lo) // chunks + 1)
-    chunk = F.expr(f"({order_col} - {lo}L) div {width}L").alias("_chunk")
-    keyed = rows.withColumn("_chunk", chunk)
+    chunk = F.expr(f"({order_col} - {lo}L) div {width}L")
+    # One shuffle by chunk feeds both the per-chunk maxima and the running
+    # window inside each chunk, so the rows upstream are computed once.
+    parted = rows.withColumn("_chunk", chunk).repartition(chunks, "_chunk")
 
-    per_chunk = keyed.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
+    per_chunk = parted.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
     ordered = Window.orderBy("_chunk")
     prefix = per_chunk.select(
         "_chunk",
@@ -47,7 +49,7 @@ def running_max_before(rows: DataFrame, bounds: tuple[int, int], chunks: int,
     )
     inside = Window.partitionBy("_chunk").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     out = (
-        keyed.withColumn("_within", F.max(value_col).over(inside))
+        parted.withColumn("_within", F.max(value_col).over(inside))
         .join(F.broadcast(prefix), "_chunk")
         .withColumn(out_col, F.greatest("_before", "_within"))
     )

@@ -3,26 +3,36 @@
 Bodies are parsed with a fixed schema by ``from_json``: a non-string scalar
 in a string field comes back as its JSON text, extra fields are ignored and
 escapes are resolved.  A body is *malformed* when it is null, empty, not
-valid JSON, or valid JSON that is not an object; ``json_object_keys`` is null
-in exactly those cases.
+valid JSON, or valid JSON that is not an object.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surgeline import schemas
 
 
-def malformed_body(body: Column) -> Column:
-    """True when ``body`` is not a readable JSON object."""
-    return body.isNull() | F.json_object_keys(body).isNull()
+CORRUPT = "_corrupt_record"
 
 
-def distinct_lines(log: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``key``: repeated log lines are copies of each other."""
-    return log.dropDuplicates([key])
+def parse_body(body: Column, schema: T.StructType) -> Column:
+    """``body`` bound to ``schema`` plus the corrupt-record field."""
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(body, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def malformed(parsed: Column) -> Column:
+    """True when the parsed body is not a readable JSON object."""
+    return parsed.isNull() | parsed[CORRUPT].isNotNull()
+
+
+def distinct_lines(log: DataFrame) -> DataFrame:
+    """One row per arrival: lines repeating an arrival number are whole-row
+    copies, so removing equal rows (a hash aggregate) keeps one of each."""
+    return log.distinct()
 
 
 def parse_post_requests(requests: DataFrame) -> DataFrame:
@@ -31,12 +41,12 @@ def parse_post_requests(requests: DataFrame) -> DataFrame:
     Fields of a malformed body are null.  Repeated lines are not removed
     here; callers apply :func:`distinct_lines` where the log may hold copies.
     """
-    bad = malformed_body(F.col("body"))
-    parsed = F.from_json(F.col("body"), schemas.POST_BODY)
-    return requests.select(
+    with_body = requests.withColumn("_body", parse_body(F.col("body"), schemas.POST_BODY))
+    bad = malformed(F.col("_body"))
+    return with_body.select(
         "seq", "ts_ms",
-        F.when(~bad, parsed["userId"]).alias("userId"),
-        F.when(~bad, parsed["text"]).alias("text"),
+        F.when(~bad, F.col("_body.userId")).alias("userId"),
+        F.when(~bad, F.col("_body.text")).alias("text"),
         bad.alias("malformed"),
     )
 
@@ -48,10 +58,10 @@ def parse_interest_commands(commands: DataFrame) -> DataFrame:
     kept), or null when the body is malformed or the field is missing, null
     or not an array.
     """
-    bad = malformed_body(F.col("body"))
-    parsed = F.from_json(F.col("body"), schemas.COMMAND_BODY)
-    return commands.select(
+    with_body = commands.withColumn("_body", parse_body(F.col("body"), schemas.COMMAND_BODY))
+    bad = malformed(F.col("_body"))
+    return with_body.select(
         "seq", "ts_ms", "userId", "action",
-        F.when(~bad, parsed["hashtags"]).alias("hashtags"),
+        F.when(~bad, F.col("_body.hashtags")).alias("hashtags"),
         bad.alias("malformed"),
     )

@@ -83,3 +83,20 @@ def test_dedup_does_not_depend_on_partitioning(spark, small):
     one = dedupe_in_order(valid.coalesce(1), ["userId", "text"]).select("seq", "duplicate")
     many = dedupe_in_order(valid.repartition(13), ["userId", "text"]).select("seq", "duplicate")
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_chain_carries_across_arrow_batches(spark):
+    rng = random.Random(11)
+    rows, seq = [], 0
+    for key in ["x", "y"]:
+        ts = 0
+        for _ in range(400):
+            seq += 1
+            ts += rng.randint(0, 120_000)
+            rows.append((seq, key, ts - rng.choice([0, 0, 0, rng.randint(1, 900_000)])))
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert _run(spark, rows) == fold(rows)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
