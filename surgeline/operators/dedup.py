@@ -64,7 +64,9 @@ def dedupe_in_order(rows: DataFrame, keys: Sequence[str], order_col: str = "seq"
                     time_col: str = "ts_ms", period_ms: int = config.DEDUP_MS) -> DataFrame:
     """Add ``duplicate`` to ``rows`` by the quiet-period rule per ``keys``.
 
-    ``order_col`` must be unique among ``rows`` (one row per arrival).
+    Rows repeating an ``order_col`` value must be whole-row copies; they are
+    removed after the shuffle by key, where copies meet, so no separate
+    shuffle is spent on them.
     """
     keys = list(keys)
     by_key = Window.partitionBy(*keys).orderBy(order_col)
@@ -76,6 +78,7 @@ def dedupe_in_order(rows: DataFrame, keys: Sequence[str], order_col: str = "seq"
     running = F.greatest(F.col("_prev"), t)
     marked = (
         rows.repartition(*keys)
+        .distinct()
         .withColumn("_prev", prev)
         .withColumn("_reset", reset)
         .withColumn("_seg_first", first)

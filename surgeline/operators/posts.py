@@ -12,9 +12,14 @@ from surgeline.operators.dedup import dedupe_in_order
 from surgeline.sources.requests import distinct_lines, parse_post_requests
 
 
-def checked_requests(requests: DataFrame, max_units: int = config.MAX_POST_UNITS) -> DataFrame:
-    """Distinct request lines, parsed, with their first validation ``error``."""
-    parsed = parse_post_requests(distinct_lines(requests))
+def checked_requests(requests: DataFrame, max_units: int = config.MAX_POST_UNITS,
+                     distinct: bool = True) -> DataFrame:
+    """Request lines, parsed, with their first validation ``error``.
+
+    With ``distinct=False`` repeated lines are kept; callers that
+    deduplicate by fingerprint remove them there.
+    """
+    parsed = parse_post_requests(distinct_lines(requests) if distinct else requests)
     return parsed.withColumn(
         "error", post_error(F.col("userId"), F.col("text"), F.col("malformed"), max_units))
 
@@ -48,7 +53,7 @@ def create_posts(accepted: DataFrame) -> DataFrame:
 
 def rejected_posts(checked: DataFrame, deduped: DataFrame) -> DataFrame:
     """One row per refused request with its reason (validation or duplicate)."""
-    invalid = checked.filter(F.col("error").isNotNull()).select("seq", "ts_ms", "userId", "text", "error")
+    invalid = checked.filter(F.col("error").isNotNull()).select("seq", "ts_ms", "userId", "text", "error").distinct()
     dupes = deduped.filter("duplicate").select("seq", "ts_ms", "userId", "text",
                                                F.lit("duplicate").alias("error"))
     return invalid.unionByName(dupes)
@@ -56,7 +61,7 @@ def rejected_posts(checked: DataFrame, deduped: DataFrame) -> DataFrame:
 
 def ingest(requests: DataFrame, java_hash: bool = False) -> tuple[DataFrame, DataFrame]:
     """Request log -> (accepted posts, refused requests with reasons)."""
-    checked = checked_requests(requests)
+    checked = checked_requests(requests, distinct=False)
     deduped = dedupe_posts(valid_posts(checked), java_hash=java_hash)
     posts = create_posts(deduped.filter(~F.col("duplicate")))
     return posts, rejected_posts(checked, deduped)

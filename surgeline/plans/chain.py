@@ -28,8 +28,9 @@ def checked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deduped(spark: SparkSession, base_dir: str, java_hash: bool = False) -> DataFrame:
-    """Valid requests with the ``duplicate`` flag."""
-    return po.dedupe_posts(po.valid_posts(checked(spark, base_dir)), java_hash=java_hash)
+    """Valid requests with the ``duplicate`` flag, one row per arrival."""
+    lines = po.checked_requests(requests(spark, base_dir), distinct=False)
+    return po.dedupe_posts(po.valid_posts(lines), java_hash=java_hash)
 
 
 def accepted_posts(spark: SparkSession, base_dir: str) -> DataFrame:

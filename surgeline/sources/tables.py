@@ -19,13 +19,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` under ``base_dir`` with its fixed schema.
 
     The explicit schema avoids inference and keeps the column order stable;
-    Catalyst still prunes columns and pushes filters into the scan.
+    Catalyst still prunes columns and pushes filters into the scan.  With
+    ``spread``, a scan that yields fewer partitions than the session's
+    parallelism (a small table in one file) is spread over that many tasks,
+    so parsing is not left to a single task; a large table is read as is.
     """
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if spread:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
