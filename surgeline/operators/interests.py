@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.functions.text import normalize_tags
+from surgeline.operators.numbering import number_within
 from surgeline.functions.validation import command_error
 from surgeline.sources.requests import distinct_lines, parse_interest_commands
 
@@ -137,14 +138,13 @@ def changelog(tagged: DataFrame, snapshot: DataFrame, bucket: int = 64) -> DataF
     ``seq, ts_ms, userId, hashtags, deleted`` with the whole set after the
     command (sorted) or a tombstone (null, ``deleted``).
 
-    Commands are numbered per user (``idx``); each held tag is an interval
-    of command numbers, and the set after a command is every interval that
-    covers it.  Intervals are joined to commands by (user, block of
+    Commands are numbered per user (``idx``, by a balanced numbering that
+    splits a very active user); each held tag is an interval of command
+    numbers, and the set after a command is every interval that covers it.  Intervals are joined to commands by (user, block of
     ``bucket`` numbers), so the join emits only pairs of nearby rows
     instead of all pairs of a user.
     """
-    per_user = Window.partitionBy("userId").orderBy("seq")
-    cmds = tagged.withColumn("idx", F.row_number().over(per_user).cast("long"))
+    cmds = number_within(tagged, "userId", [F.col("seq")], "idx").withColumn("idx", F.col("idx").cast("long"))
     sizes = cmds.groupBy("userId").agg(F.max("idx").alias("n"))
 
     cmd_touches = cmds.select(
@@ -172,12 +172,10 @@ def changelog(tagged: DataFrame, snapshot: DataFrame, bucket: int = 64) -> DataF
         .groupBy("userId", "seq").agg(F.array_sort(F.collect_list("tag")).alias("held"))
     )
     has_stored = snapshot.select("userId", F.lit(True).alias("stored"))
-    after = (
-        cmds.join(held, ["userId", "seq"], "left")
-        .join(has_stored, "userId", "left")
-        .withColumn("held", F.coalesce("held", F.array().cast("array<string>")))
-        .withColumn("prev_size", F.lag(F.size("held")).over(per_user))
-    )
+    sized = (cmds.join(held, ["userId", "seq"], "left")
+             .withColumn("held", F.coalesce("held", F.array().cast("array<string>"))))
+    before = sized.select("userId", (F.col("idx") + 1).alias("idx"), F.size("held").alias("prev_size"))
+    after = sized.join(before, ["userId", "idx"], "left").join(has_stored, "userId", "left")
     known_before = F.when(F.col("idx") == 1, F.coalesce("stored", F.lit(False))).otherwise(F.col("prev_size") > 0)
     is_follow = F.col("action") == "follow"
     tombstone = ~is_follow & (F.size("held") == 0)

@@ -25,7 +25,8 @@ def parse_body(body: Column, schema: T.StructType) -> Column:
 
 
 def malformed(parsed: Column) -> Column:
-    """True when the parsed body is not a readable JSON object."""
+    """True when the parsed body is not a readable JSON object (for a schema
+    of string fields only, which accept any JSON value)."""
     return parsed.isNull() | parsed[CORRUPT].isNotNull()
 
 
@@ -58,10 +59,12 @@ def parse_interest_commands(commands: DataFrame) -> DataFrame:
     kept), or null when the body is malformed or the field is missing, null
     or not an array.
     """
-    with_body = commands.withColumn("_body", parse_body(F.col("body"), schemas.COMMAND_BODY))
-    bad = malformed(F.col("_body"))
-    return with_body.select(
+    # A field of the wrong type (a string for the list) also marks the
+    # corrupt record, so whether the body is an object is checked apart.
+    bad = F.col("body").isNull() | F.json_object_keys(F.col("body")).isNull()
+    parsed = F.from_json(F.col("body"), schemas.COMMAND_BODY)
+    return commands.select(
         "seq", "ts_ms", "userId", "action",
-        F.when(~bad, F.col("_body.hashtags")).alias("hashtags"),
+        F.when(~bad, parsed["hashtags"]).alias("hashtags"),
         bad.alias("malformed"),
     )

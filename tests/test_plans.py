@@ -25,3 +25,18 @@ def test_top_n_uses_group_limit(spark, small):
     from surgeline.operators import trends as tr
     ranked = tr.rank_top_n(text, key_col="keyword")
     assert "WindowGroupLimit" in ranked._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_numbering_splits_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from surgeline.operators.numbering import number_within
+
+    # One group holds most rows; the rest are small.
+    rows = [("hot", i % 97, i) for i in range(3000)] + [(f"u{i % 40}", i % 5, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, a long, b long")
+    order = [F.col("a").desc(), F.col("b").asc()]
+    got = number_within(df, "g", order, "pos", partitions=9)
+    expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("int"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
