@@ -23,4 +23,45 @@ def all_oracles() -> dict[str, str]:
         "alert_delivery_lag": sql.ALERT_DELIVERY_LAG_SQL,
         "record_stream_copy": sql.DISTINCT_ALERT_RECORDS_SQL,
         "avro_round_trip": sql.ALERT_RECORD_FIELDS_SQL,
+        "dedupe_posts": sql.DEDUPED_POSTS_SQL,
+        "post_ingest": sql.ACCEPTED_POSTS_SQL,
+        "post_ingest_stream": sql.ACCEPTED_POSTS_SQL,
+        "rejected_posts": sql.REFUSED_POSTS_SQL,
+        "poster_activity": sql.POSTER_ACTIVITY_SQL,
+        "rejection_summary": sql.REJECTION_SUMMARY_SQL,
+        "window_throughput": sql.WINDOW_THROUGHPUT_SQL,
+        "post_keywords": sql.POST_KEYWORDS_SQL,
+        "explode_keywords": sql.KEYWORD_ROWS_SQL,
+        "tumbling_windows": sql.TUMBLING_WINDOWS_SQL,
+        "keyword_counts": sql.KEYWORD_COUNTS_SQL,
+        "surge_scores": sql.SURGE_SCORES_SQL,
+        "top_trends": sql.TOP_TRENDS_SQL,
+        "drop_late_keywords": sql.KEPT_KEYWORD_ROWS_SQL,
+        "final_window_counts": sql.CLOSED_WINDOW_COUNTS_SQL,
+        "late_keyword_report": sql.LATE_KEYWORD_REPORT_SQL,
+        "trend_score_feed": sql.TREND_SCORE_FEED_SQL,
+        "top_trend_feed": sql.TOP_TREND_FEED_SQL,
+        "mention_leaders": sql.MENTION_LEADERS_SQL,
+        "trend_leaderboard_history": sql.TREND_LEADERBOARD_HISTORY_SQL,
+        "trend_streaks": sql.TREND_STREAKS_SQL,
+        "keyword_timeline": sql.KEYWORD_TIMELINE_SQL,
+        "alert_message": sql.ALERT_MESSAGES_SQL,
+        "resolve_rules": sql.RESOLVED_RULES_SQL,
+        "filter_by_rules": sql.PASSING_TRENDS_SQL,
+        "rule_pass_report": sql.RULE_PASS_REPORT_SQL,
+        "tag_followers_current": sql.CURRENT_FOLLOWERS_SQL,
+        "tag_followers_ever": sql.EVER_FOLLOWERS_SQL,
+        "trend_alerts": sql.CURRENT_FOLLOWER_ALERTS_SQL,
+        "trend_alerts_ever_followers": sql.EVER_FOLLOWER_ALERTS_SQL,
+        "trend_alerts_with_rules": sql.RULED_ALERTS_SQL,
+        "trend_reach": sql.TREND_REACH_SQL,
+        "follower_churn_by_tag": sql.FOLLOWER_CHURN_SQL,
+        "follow_tags": sql.FOLLOW_RESULTS_SQL,
+        "unfollow_tags": sql.UNFOLLOW_RESULTS_SQL,
+        "trend_alerts_asof": sql.ASOF_FOLLOWER_ALERTS_SQL,
+        "interest_service": sql.INTEREST_CHANGELOG_SQL,
+        "interest_service_stream": sql.INTEREST_CHANGELOG_SQL,
+        "explode_interests": sql.INTEREST_PAIRS_SQL,
+        "latest_interests": sql.LATEST_INTERESTS_SQL,
+        "interest_snapshot_upsert": sql.UPSERTED_SNAPSHOT_SQL,
     }

@@ -6,6 +6,8 @@ Spark query of the same meaning; queries whose result needs the sequential
 dedup fold are checked against a plain-Python fold instead.
 """
 
+import re
+
 # Distinct request lines with the body bound to userId and text.
 _PARSED_POSTS = r"""
 WITH lines AS (SELECT DISTINCT ON (seq) seq, ts_ms, body FROM post_requests),
@@ -127,3 +129,298 @@ DISTINCT_ALERT_RECORDS_SQL = "SELECT DISTINCT ON (recordOffset) * FROM alert_rec
 ALERT_RECORD_FIELDS_SQL = """
 SELECT userId, hashtag, windowStart, windowEnd, surgeScore, count, msg
 FROM (SELECT DISTINCT ON (recordOffset) * FROM alert_records)"""
+
+
+# ---- the post chain: dedup fold, keywords, windows, lateness, leaders -------
+
+# The quiet-period fold as a recursion over each fingerprint's arrivals.
+_ACCEPTED = _CHECKED_POSTS + r""",
+valid AS (SELECT seq, ts_ms, userId, text FROM checked WHERE error IS NULL),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, text ORDER BY seq) AS rn FROM valid),
+fold AS (
+  WITH RECURSIVE f(userId, text, rn, seq, ts_ms, last_acc, duplicate) AS (
+    SELECT userId, text, rn, seq, ts_ms, ts_ms, false FROM ordered WHERE rn = 1
+    UNION ALL
+    SELECT o.userId, o.text, o.rn, o.seq, o.ts_ms,
+           CASE WHEN f.last_acc > o.ts_ms - 600000 THEN f.last_acc ELSE o.ts_ms END,
+           f.last_acc > o.ts_ms - 600000
+    FROM f JOIN ordered o ON o.userId = f.userId AND o.text = f.text AND o.rn = f.rn + 1)
+  SELECT * FROM f),
+posts AS (
+  SELECT seq,
+         (SELECT concat_ws('-', h[1:8], h[9:12], h[13:16], h[17:20], h[21:32])
+          FROM (SELECT md5('post:' || CAST(seq AS VARCHAR)) AS h)) AS postId,
+         userId, text, ts_ms AS timestamp
+  FROM fold WHERE NOT duplicate),
+kw AS (
+  SELECT seq, postId, timestamp, unnest(list_sort(list_distinct(list_concat(
+           list_transform(regexp_extract_all(text, '#[A-Za-z0-9_]+'), lambda x: lower(x)),
+           list_transform(regexp_extract_all(text, '@[A-Za-z0-9_]+'), lambda x: lower(x)))))) AS keyword
+  FROM posts),
+rows AS (
+  SELECT *, timestamp - timestamp % 300000 AS windowStart, timestamp - timestamp % 300000 + 300000 AS windowEnd
+  FROM kw),
+per_post AS (SELECT seq, max(timestamp) AS ts FROM rows GROUP BY seq),
+prior AS (
+  SELECT seq, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM per_post),
+marked AS (
+  SELECT r.*, coalesce(p.prev_max >= r.windowEnd + 10000, false) AS late,
+         (SELECT max(timestamp) FROM rows) >= r.windowEnd + 10000 AS closed
+  FROM rows r JOIN prior p USING (seq)),
+counts AS (
+  SELECT windowStart, windowEnd, keyword, count(*) AS count FROM rows GROUP BY ALL),
+feed AS (
+  SELECT keyword AS hashtag, windowStart, windowEnd, CAST(count(*) AS INT) AS count,
+         CAST(count(*) / 300.0 AS FLOAT) AS surgeScore
+  FROM marked WHERE closed AND NOT late GROUP BY ALL),
+top AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, hashtag) AS rank FROM feed)
+  WHERE rank <= 10)
+"""
+
+DEDUPED_POSTS_SQL = _ACCEPTED + "SELECT seq, userId, ts_ms, duplicate FROM fold"
+
+ACCEPTED_POSTS_SQL = _ACCEPTED + "SELECT seq, postId, userId, text, timestamp FROM posts"
+
+REFUSED_POSTS_SQL = _ACCEPTED + """
+SELECT seq, ts_ms, userId, text, error FROM checked WHERE error IS NOT NULL
+UNION ALL
+SELECT seq, ts_ms, userId, text, 'duplicate' FROM fold WHERE duplicate"""
+
+POSTER_ACTIVITY_SQL = _ACCEPTED + """
+SELECT userId, count(*) AS valid, count(*) FILTER (WHERE NOT duplicate) AS accepted,
+       count(*) FILTER (WHERE duplicate) AS duplicates, count(DISTINCT text) AS distinct_texts
+FROM fold GROUP BY userId"""
+
+REJECTION_SUMMARY_SQL = _ACCEPTED + """,
+refused AS (
+  SELECT ts_ms, error FROM checked WHERE error IS NOT NULL
+  UNION ALL SELECT ts_ms, 'duplicate' FROM fold WHERE duplicate)
+SELECT ts_ms - ts_ms % 300000 AS windowStart, ts_ms - ts_ms % 300000 + 300000 AS windowEnd, error,
+       count(*) AS requests
+FROM refused GROUP BY ALL"""
+
+WINDOW_THROUGHPUT_SQL = _ACCEPTED + """,
+per_seq AS (
+  SELECT c.seq, c.ts_ms - c.ts_ms % 300000 AS windowStart, c.error IS NULL AS valid, c.userId,
+         f.duplicate = false AS accepted, (SELECT count(*) FROM kw WHERE kw.seq = c.seq) AS n_kw
+  FROM checked c LEFT JOIN fold f USING (seq))
+SELECT windowStart, count(*) AS requests, count(*) FILTER (WHERE valid) AS valid,
+       count(*) FILTER (WHERE accepted) AS accepted,
+       CAST(coalesce(sum(n_kw) FILTER (WHERE accepted), 0) AS BIGINT) AS keyword_rows,
+       count(DISTINCT userId) FILTER (WHERE valid) AS distinct_users
+FROM per_seq GROUP BY windowStart"""
+
+POST_KEYWORDS_SQL = _ACCEPTED + """
+SELECT seq, list_sort(list_distinct(list_concat(
+         list_transform(regexp_extract_all(text, '#[A-Za-z0-9_]+'), lambda x: lower(x)),
+         list_transform(regexp_extract_all(text, '@[A-Za-z0-9_]+'), lambda x: lower(x))))) AS keywords
+FROM posts"""
+
+KEYWORD_ROWS_SQL = _ACCEPTED + "SELECT seq, postId, timestamp, keyword FROM kw"
+
+TUMBLING_WINDOWS_SQL = _ACCEPTED + "SELECT seq, keyword, timestamp, windowStart, windowEnd FROM rows"
+
+KEYWORD_COUNTS_SQL = _ACCEPTED + "SELECT windowStart, windowEnd, keyword, count FROM counts"
+
+SURGE_SCORES_SQL = _ACCEPTED + """
+SELECT windowStart, windowEnd, keyword, CAST(count AS INT) AS count,
+       CAST(count / ((windowEnd - windowStart) // 1000) AS FLOAT) AS surgeScore
+FROM counts"""
+
+TOP_TRENDS_SQL = _ACCEPTED + """
+SELECT hashtag, windowStart, windowEnd, count, surgeScore, CAST(rank AS INT) AS rank FROM (
+  SELECT keyword AS hashtag, windowStart, windowEnd, CAST(count AS INT) AS count,
+         CAST(count / 300.0 AS FLOAT) AS surgeScore,
+         row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, keyword) AS rank
+  FROM counts)
+WHERE rank <= 10"""
+
+KEPT_KEYWORD_ROWS_SQL = _ACCEPTED + "SELECT seq, keyword, timestamp, windowStart FROM marked WHERE NOT late"
+
+CLOSED_WINDOW_COUNTS_SQL = _ACCEPTED + """
+SELECT windowStart, windowEnd, keyword, count(*) AS count FROM marked WHERE closed GROUP BY ALL"""
+
+LATE_KEYWORD_REPORT_SQL = _ACCEPTED + """
+SELECT windowStart, windowEnd, count(*) AS keyword_rows, count(*) FILTER (WHERE late) AS late_rows,
+       count(DISTINCT seq) FILTER (WHERE late) AS late_posts
+FROM marked GROUP BY ALL"""
+
+TREND_SCORE_FEED_SQL = _ACCEPTED + "SELECT * FROM feed"
+
+TOP_TREND_FEED_SQL = _ACCEPTED + "SELECT hashtag, windowStart, windowEnd, count, surgeScore FROM top"
+
+MENTION_LEADERS_SQL = _ACCEPTED + """
+SELECT windowStart, windowEnd, hashtag AS mention, count, CAST(rank AS INT) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, hashtag) AS rank
+  FROM feed WHERE hashtag LIKE '@%')
+WHERE rank <= 10"""
+
+TREND_LEADERBOARD_HISTORY_SQL = _ACCEPTED + """
+SELECT hashtag, count(*) AS windows, CAST(min(rank) AS INT) AS best_rank, max(count) AS peak_count,
+       min(windowStart) AS first_window, max(windowStart) AS last_window
+FROM top GROUP BY hashtag"""
+
+TREND_STREAKS_SQL = _ACCEPTED + """
+SELECT hashtag, min(windowStart) AS streak_start, max(windowEnd) AS streak_end, count(*) AS windows,
+       CAST(sum(count) AS BIGINT) AS total_count, max(count) AS peak_count
+FROM (SELECT *, windowStart // 300000 - row_number() OVER (PARTITION BY hashtag ORDER BY windowStart) AS island
+      FROM top)
+GROUP BY hashtag, island"""
+
+KEYWORD_TIMELINE_SQL = _ACCEPTED + """,
+spans AS (SELECT keyword, min(windowStart) AS lo, max(windowStart) AS hi FROM counts GROUP BY keyword),
+grid AS (SELECT keyword, unnest(range(lo, hi + 1, 300000)) AS windowStart FROM spans)
+SELECT g.keyword, g.windowStart, coalesce(c.count, 0) AS count
+FROM grid g LEFT JOIN counts c USING (keyword, windowStart)"""
+
+ALERT_MESSAGES_SQL = _ACCEPTED + """
+SELECT hashtag, windowStart, '\U0001F525 ' || hashtag || ' spiked to ' || CAST(count AS VARCHAR) AS msg FROM top"""
+
+_RESOLVED = _ACCEPTED + """,
+resolved AS (
+  SELECT t.*, r.hashtag AS rule_key,
+         CASE WHEN r.hashtag IS NOT NULL THEN r.minSurge ELSE 3.0 END AS minSurge,
+         CASE WHEN r.hashtag IS NOT NULL THEN r.minCount ELSE 100 END AS minCount
+  FROM top t LEFT JOIN trend_rules r ON r.hashtag = t.hashtag)
+"""
+
+RESOLVED_RULES_SQL = _RESOLVED + """
+SELECT hashtag, windowStart, count, surgeScore, rule_key, minSurge, CAST(minCount AS BIGINT) AS minCount
+FROM resolved"""
+
+PASSING_TRENDS_SQL = _RESOLVED + """
+SELECT hashtag, windowStart, windowEnd, count, surgeScore FROM resolved
+WHERE surgeScore >= minSurge AND count >= minCount"""
+
+RULE_PASS_REPORT_SQL = _RESOLVED + """
+SELECT rule_key, count(*) AS trends, count(*) FILTER (WHERE surgeScore >= minSurge AND count >= minCount) AS passed,
+       min(count) FILTER (WHERE surgeScore >= minSurge AND count >= minCount) AS least_passing_count
+FROM resolved GROUP BY rule_key"""
+
+# ---- interests: per (user, tag) last touch, and alerts ------------------------
+
+_EDGES = r""",
+tagged AS (
+  SELECT seq, ts_ms, userId, action,
+         list_distinct(list_transform(hashtags, lambda t: regexp_replace(lower(t),
+           '^[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+$',
+           '', 'g'))) AS tags
+  FROM checked_commands WHERE error IS NULL),
+touches AS (
+  SELECT userId, unnest(tags) AS tag, seq, ts_ms, action = 'follow' AS follow FROM tagged
+  UNION ALL
+  SELECT userId, unnest(list_distinct(hashtags)) AS tag, -9223372036854775808 AS seq,
+         -9223372036854775808 AS ts_ms, true FROM interest_snapshot),
+current_edges AS (
+  SELECT tag AS hashtag, userId FROM touches GROUP BY tag, userId HAVING arg_max(follow, seq)),
+ever_edges AS (
+  SELECT DISTINCT tag AS hashtag, userId FROM touches WHERE follow)
+"""
+
+
+def _command_ctes(first: bool) -> str:
+    """The command checks with their CTE names prefixed, to join another WITH list."""
+    text = _CHECKED_COMMANDS
+    for name in ("lines", "typed", "decoded"):
+        text = re.sub(rf"\b{name}\b", f"command_{name}", text)
+    text = re.sub(r"\bchecked\b", "checked_commands", text)
+    return text if first else text.replace("WITH command_lines AS", ", command_lines AS", 1)
+
+
+def _with_commands(sql: str) -> str:
+    """Append the command checks and follower edges to a WITH list."""
+    return sql + _command_ctes(first=False) + _EDGES
+
+
+_ALERT_COLUMNS = """userId, hashtag, windowStart, windowEnd, surgeScore, count,
+       '\U0001F525 ' || hashtag || ' spiked to ' || CAST(count AS VARCHAR) AS msg"""
+
+CURRENT_FOLLOWERS_SQL = _with_commands(_ACCEPTED) + """
+SELECT hashtag, list_sort(list(userId)) AS userIds, count(*) AS followers FROM current_edges GROUP BY hashtag"""
+
+EVER_FOLLOWERS_SQL = _with_commands(_ACCEPTED) + """
+SELECT hashtag, list_sort(list(userId)) AS userIds, count(*) AS followers FROM ever_edges GROUP BY hashtag"""
+
+CURRENT_FOLLOWER_ALERTS_SQL = _with_commands(_ACCEPTED) + f"""
+SELECT {_ALERT_COLUMNS} FROM top JOIN current_edges USING (hashtag)"""
+
+EVER_FOLLOWER_ALERTS_SQL = _with_commands(_ACCEPTED) + f"""
+SELECT {_ALERT_COLUMNS} FROM top JOIN ever_edges USING (hashtag)"""
+
+RULED_ALERTS_SQL = _with_commands(_RESOLVED) + f"""
+SELECT {_ALERT_COLUMNS} FROM resolved JOIN current_edges USING (hashtag)
+WHERE surgeScore >= minSurge AND count >= minCount"""
+
+TREND_REACH_SQL = _with_commands(_ACCEPTED) + """
+SELECT t.hashtag, t.windowStart, t.count,
+       (SELECT count(*) FROM current_edges c WHERE c.hashtag = t.hashtag) AS current_followers,
+       (SELECT count(*) FROM ever_edges e WHERE e.hashtag = t.hashtag) AS ever_followers
+FROM top t"""
+
+FOLLOWER_CHURN_SQL = _command_ctes(first=True) + _EDGES + """
+SELECT tag AS hashtag, ts_ms - ts_ms % 3600000 AS hourStart,
+       count(*) FILTER (WHERE action = 'follow') AS follows,
+       count(*) FILTER (WHERE action = 'unfollow') AS unfollows, count(DISTINCT userId) AS users
+FROM (SELECT ts_ms, userId, action, unnest(tags) AS tag FROM tagged) GROUP BY ALL"""
+
+FOLLOW_RESULTS_SQL = _command_ctes(first=True) + _EDGES + """
+SELECT t.seq, t.userId, list_sort(list_distinct(list_concat(coalesce(s.hashtags, []), t.tags))) AS hashtags
+FROM tagged t LEFT JOIN interest_snapshot s USING (userId) WHERE t.action = 'follow'"""
+
+UNFOLLOW_RESULTS_SQL = _command_ctes(first=True) + _EDGES + """
+SELECT seq, userId, CASE WHEN len(rest) > 0 THEN rest END AS hashtags, len(rest) = 0 AS deleted
+FROM (SELECT t.seq, t.userId,
+             list_sort(list_distinct(list_filter(s.hashtags, lambda x: NOT list_contains(t.tags, x)))) AS rest
+      FROM tagged t JOIN interest_snapshot s USING (userId) WHERE t.action = 'unfollow')"""
+
+ASOF_FOLLOWER_ALERTS_SQL = _with_commands(_ACCEPTED) + f"""
+SELECT {_ALERT_COLUMNS} FROM (
+  SELECT t.*, u.userId
+  FROM top t JOIN touches u ON u.tag = t.hashtag AND u.ts_ms < t.windowEnd
+  GROUP BY ALL HAVING arg_max(u.follow, u.seq))"""
+
+# The service's changelog: the set after each command is every tag whose
+# latest touch so far is a follow; unfollows by unknown users emit nothing.
+_CHANGELOG = _command_ctes(first=True) + _EDGES + """,
+after AS (
+  SELECT c.seq, c.ts_ms, c.userId, c.action,
+         list_sort(list(u.tag) FILTER (WHERE u.held)) AS held
+  FROM tagged c LEFT JOIN (
+    SELECT c2.seq AS cseq, t.tag, arg_max(t.follow, t.seq) AS held
+    FROM tagged c2 JOIN touches t ON t.userId = c2.userId AND t.seq <= c2.seq
+    GROUP BY c2.seq, t.tag) u ON u.cseq = c.seq
+  GROUP BY ALL),
+sized AS (
+  SELECT a.*, coalesce(len(held), 0) AS n,
+         lag(coalesce(len(held), 0)) OVER (PARTITION BY a.userId ORDER BY a.seq) AS prev_n,
+         row_number() OVER (PARTITION BY a.userId ORDER BY a.seq) AS idx,
+         s.userId IS NOT NULL AS stored
+  FROM after a LEFT JOIN interest_snapshot s USING (userId)),
+changelog AS (
+  SELECT seq, ts_ms, userId, CASE WHEN n > 0 THEN held END AS hashtags,
+         action = 'unfollow' AND n = 0 AS deleted
+  FROM sized
+  WHERE action = 'follow' OR (CASE WHEN idx = 1 THEN stored ELSE prev_n > 0 END))
+"""
+
+INTEREST_CHANGELOG_SQL = _CHANGELOG + "SELECT * FROM changelog"
+
+INTEREST_PAIRS_SQL = _CHANGELOG + """
+SELECT seq, unnest(hashtags) AS hashtag, userId FROM changelog WHERE NOT deleted"""
+
+LATEST_INTERESTS_SQL = _CHANGELOG + """
+SELECT userId, hashtags, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY seq DESC) AS r FROM changelog)
+WHERE r = 1 AND NOT deleted"""
+
+UPSERTED_SNAPSHOT_SQL = _CHANGELOG + """,
+last AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY seq DESC) AS r FROM changelog) WHERE r = 1)
+SELECT userId, hashtags, ts_ms AS updatedMs FROM last WHERE NOT deleted
+UNION ALL
+SELECT userId, list_sort(list_distinct(hashtags)), updatedMs FROM interest_snapshot
+WHERE userId NOT IN (SELECT userId FROM last)"""
