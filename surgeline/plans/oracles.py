@@ -64,4 +64,13 @@ def all_oracles() -> dict[str, str]:
         "explode_interests": sql.INTEREST_PAIRS_SQL,
         "latest_interests": sql.LATEST_INTERESTS_SQL,
         "interest_snapshot_upsert": sql.UPSERTED_SNAPSHOT_SQL,
+        "post_fingerprints": sql.POST_FINGERPRINTS_SQL,
+        "dedupe_posts_java_hash": sql.DEDUPED_BY_HASH_SQL,
+        "post_enrichment": sql.ENRICHED_POSTS_SQL,
+        "post_enrichment_stream": sql.ENRICHED_POSTS_SQL,
+        "detect_language": sql.POST_LANGUAGES_SQL,
+        "score_sentiment": sql.POST_SENTIMENTS_SQL,
+        "top_n_by_window": sql.WINDOW_LEADERS_SQL,
+        "alerts_for_user": sql.STORED_USERS_INBOX_SQL,
+        "parse_interest_commands": sql.PARSED_INTEREST_COMMANDS_SQL,
     }

@@ -424,3 +424,44 @@ SELECT userId, hashtags, ts_ms AS updatedMs FROM last WHERE NOT deleted
 UNION ALL
 SELECT userId, list_sort(list_distinct(hashtags)), updatedMs FROM interest_snapshot
 WHERE userId NOT IN (SELECT userId FROM last)"""
+
+
+# ---- fingerprints, enrichment, leaders, lookups, command parsing -------------
+
+# Java String.hashCode over UTF-16 code units, astral characters as two units.
+_JAVA_HASH = """
+  (SELECT CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END FROM (
+     SELECT list_reduce(list_prepend(0, flatten(list_transform(string_split(text, ''), lambda c:
+              CASE WHEN unicode(c) < 65536 THEN [unicode(c)]
+                   ELSE [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)] END))),
+            lambda a, b: (a * 31 + b) % 4294967296) AS h))"""
+
+POST_FINGERPRINTS_SQL = _CHECKED_POSTS + f"""
+SELECT seq, userId, CAST({_JAVA_HASH} AS INT) AS java_hash FROM checked WHERE error IS NULL"""
+
+DEDUPED_BY_HASH_SQL = (_ACCEPTED
+    .replace("valid AS (SELECT seq, ts_ms, userId, text FROM checked WHERE error IS NULL)",
+             f"valid AS (SELECT seq, ts_ms, userId, {_JAVA_HASH} AS text FROM checked WHERE error IS NULL)")
+    + "SELECT seq, userId, ts_ms, duplicate FROM fold")
+
+ENRICHED_POSTS_SQL = _ACCEPTED + """
+SELECT seq, postId, userId, text, timestamp,
+       list_sort(list_distinct(regexp_extract_all(text, '#[A-Za-z0-9_]+'))) AS hashtags,
+       list_sort(list_distinct(regexp_extract_all(text, '@[A-Za-z0-9_]+'))) AS mentions,
+       'en' AS language, CAST(0.0 AS FLOAT) AS sentimentScore
+FROM posts"""
+
+POST_LANGUAGES_SQL = _ACCEPTED + "SELECT seq, 'en' AS language FROM posts"
+
+POST_SENTIMENTS_SQL = _ACCEPTED + "SELECT seq, CAST(0.0 AS FLOAT) AS sentimentScore FROM posts"
+
+WINDOW_LEADERS_SQL = _ACCEPTED + """
+SELECT windowStart, windowEnd, list(struct_pack(keyword := keyword, count := count) ORDER BY rank) AS leaders
+FROM (SELECT *, row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, keyword) AS rank FROM counts)
+WHERE rank <= 10 GROUP BY windowStart, windowEnd"""
+
+STORED_USERS_INBOX_SQL = _INBOX + """
+SELECT * FROM inbox WHERE userId IN (SELECT userId FROM interest_snapshot)"""
+
+PARSED_INTEREST_COMMANDS_SQL = _CHECKED_COMMANDS + """
+SELECT seq, ts_ms, userId, action, hashtags, malformed FROM checked"""
