@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surgeline.session import shared_dir
+
 
 def order_bounds(table: DataFrame, order_col: str = "seq") -> tuple[int, int]:
     """Smallest and largest value of ``order_col`` (a one-column scan)."""
@@ -36,9 +38,13 @@ def running_max_before(rows: DataFrame, bounds: tuple[int, int], chunks: int,
     lo, hi = bounds
     width = max(1, (hi - lo) // chunks + 1)
     chunk = F.expr(f"({order_col} - {lo}L) div {width}L")
-    # One shuffle by chunk feeds both the per-chunk maxima and the running
-    # window inside each chunk, so the rows upstream are computed once.
-    parted = rows.withColumn("_chunk", chunk).repartition(chunks, "_chunk")
+    # The rows, partitioned by chunk, are checkpointed to the shared folder
+    # once: the per-chunk maxima and the running window inside each chunk
+    # both read them, so the rows upstream are computed only once (two lazy
+    # branches would each recompute them, as column pruning gives each its
+    # own shuffle).
+    shared_dir(rows.sparkSession)
+    parted = rows.withColumn("_chunk", chunk).repartition(chunks, "_chunk").checkpoint(eager=True)
 
     per_chunk = parted.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
     ordered = Window.orderBy("_chunk")
