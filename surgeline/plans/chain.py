@@ -72,9 +72,6 @@ def top_feed(spark: SparkSession, base_dir: str, n: int = config.TOP_N) -> DataF
 
 # ---- interests -------------------------------------------------------------
 
-
-
-
 def commands(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "interest_commands")
 

@@ -1,8 +1,8 @@
-"""Query names paired with the reference SQL that states their result."""
+"""Query names paired with the SQL that states their result."""
 
 from __future__ import annotations
 
-from surgeline.plans import reference_sql as sql
+from surgeline.plans import result_sql as sql
 
 
 def all_oracles() -> dict[str, str]:

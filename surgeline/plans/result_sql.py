@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""SQL (DuckDB dialect) stating what some queries return.
 
 Each constant is a whole query over the input tables registered as views
 under their own names.  Tests run it in DuckDB and compare it with the

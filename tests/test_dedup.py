@@ -12,7 +12,7 @@ PERIOD = 600_000
 
 
 def fold(rows):
-    """Reference fold: rows are (seq, key, ts); returns {seq: duplicate}."""
+    """Plain sequential fold: rows are (seq, key, ts); returns {seq: duplicate}."""
     last = {}
     out = {}
     for seq, key, ts in sorted(rows):
