@@ -73,4 +73,5 @@ def all_oracles() -> dict[str, str]:
         "top_n_by_window": sql.WINDOW_LEADERS_SQL,
         "alerts_for_user": sql.STORED_USERS_INBOX_SQL,
         "parse_interest_commands": sql.PARSED_INTEREST_COMMANDS_SQL,
+        "stage_metrics": sql.STAGE_ROWS_SQL,
     }

@@ -385,7 +385,7 @@ SELECT {_ALERT_COLUMNS} FROM (
 
 # The service's changelog: the set after each command is every tag whose
 # latest touch so far is a follow; unfollows by unknown users emit nothing.
-_CHANGELOG = _command_ctes(first=True) + _EDGES + """,
+_CHANGELOG_STEPS = """,
 after AS (
   SELECT c.seq, c.ts_ms, c.userId, c.action,
          list_sort(list(u.tag) FILTER (WHERE u.held)) AS held
@@ -406,6 +406,7 @@ changelog AS (
   FROM sized
   WHERE action = 'follow' OR (CASE WHEN idx = 1 THEN stored ELSE prev_n > 0 END))
 """
+_CHANGELOG = _command_ctes(first=True) + _EDGES + _CHANGELOG_STEPS
 
 INTEREST_CHANGELOG_SQL = _CHANGELOG + "SELECT * FROM changelog"
 
@@ -465,3 +466,15 @@ SELECT * FROM inbox WHERE userId IN (SELECT userId FROM interest_snapshot)"""
 
 PARSED_INTEREST_COMMANDS_SQL = _CHECKED_COMMANDS + """
 SELECT seq, ts_ms, userId, action, hashtags, malformed FROM checked"""
+
+STAGE_ROWS_SQL = _with_commands(_ACCEPTED) + _CHANGELOG_STEPS + """
+SELECT 'requests' AS stage, count(*) AS rows FROM lines
+UNION ALL SELECT 'valid', count(*) FROM valid
+UNION ALL SELECT 'accepted', count(*) FROM posts
+UNION ALL SELECT 'keyword_rows', count(*) FROM rows
+UNION ALL SELECT 'window_counts', count(*) FROM feed
+UNION ALL SELECT 'top_trends', count(*) FROM top
+UNION ALL SELECT 'commands', count(*) FROM command_lines
+UNION ALL SELECT 'changelog', count(*) FROM changelog
+UNION ALL SELECT 'follower_edges', count(*) FROM current_edges
+UNION ALL SELECT 'alerts', count(*) FROM top JOIN current_edges USING (hashtag)"""
