@@ -15,13 +15,14 @@ def post_keywords(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("keywords", tx.keywords(F.col("hashtags"), F.col("mentions")))
 
 
-def explode_keywords(enriched: DataFrame) -> DataFrame:
-    """One row per post and keyword: ``seq, postId, timestamp, keyword``.
+def explode_keywords(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per post and keyword: ``seq, postId, timestamp, keyword``
+    (plus the ``carry`` columns of the post).
 
     Posts without keywords yield nothing (``explode``, not ``explode_outer``).
     """
     return enriched.select(
-        "seq", "postId", "timestamp",
+        "seq", "postId", "timestamp", *carry,
         F.explode(tx.keywords(F.col("hashtags"), F.col("mentions"))).alias("keyword"))
 
 

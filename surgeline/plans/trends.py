@@ -127,10 +127,8 @@ def keyword_timeline(spark: SparkSession, base_dir: str, window_ms: int = config
 
 def distinct_posters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct posters per window and keyword (HyperLogLog++)."""
-    rows = chain.keyword_rows(spark, base_dir)
-    posts = chain.accepted_posts(spark, base_dir).select("seq", "userId")
-    return sketches.distinct_per_group(rows.join(posts, "seq"), ["windowStart", "keyword"],
-                                       "userId", "posters")
+    rows = tr.with_window(tr.explode_keywords(chain.enriched(spark, base_dir), carry=("userId",)))
+    return sketches.distinct_per_group(rows, ["windowStart", "keyword"], "userId", "posters")
 
 
 def heavy_keywords_approx(spark: SparkSession, base_dir: str) -> DataFrame:
