@@ -13,7 +13,8 @@ downstream stream only ever reads committed files:
   a whole window closes in one batch because the watermark is global);
 * interests: command log -> ``changelog`` with per-user state, and new
   versions of the stored ``snapshot`` table;
-* inbox: alert records -> versions of the ``inbox`` table;
+* inbox: alert records -> the ``inbox`` table in user buckets, each
+  micro-batch writing new versions of the buckets it touches;
 * record copy: alert records -> a typed, exactly-once ``records`` folder.
 
 Every ``start_*`` function returns the running query; pass ``trigger`` to run
@@ -243,12 +244,38 @@ def start_snapshots(spark: SparkSession, base_dir: str, work_dir: str,
 
 # ---- alert topic -----------------------------------------------------------
 
-def start_inbox(spark: SparkSession, base_dir: str, work_dir: str, trigger: dict | None = None,
-                max_files: int | None = None) -> StreamingQuery:
-    """Alert records -> a new version of the ``inbox`` per micro-batch.
+INBOX_BUCKETS = 64
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def latest_inbox(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest committed version of every inbox bucket, as one table."""
+    try:
+        versions = spark.read.parquet(f"{folder}/_versions")
+    except Exception:
+        return None
+    newest = versions.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    if not newest:
+        return None
+    paths = [f"{folder}/v={r['version']}/bucket={r['bucket']}" for r in newest]
+    return spark.read.schema(_INBOX_SCHEMA).parquet(*paths)
+
 
-    New alerts whose key is already in the inbox are repeats and add
-    nothing; positions are renumbered for the users that received alerts.
+_INBOX_SCHEMA = T.StructType(schemas.TREND_ALERT.fields + [T.StructField("position", T.IntegerType())])
+
+
+def start_inbox(spark: SparkSession, base_dir: str, work_dir: str, trigger: dict | None = None,
+                max_files: int | None = None, buckets: int = INBOX_BUCKETS) -> StreamingQuery:
+    """Alert records -> the ``inbox``, kept in ``buckets`` buckets of users.
+
+    Each micro-batch rewrites only the buckets of users that received new
+    alerts: new alerts whose key is already in the inbox are repeats and add
+    nothing, and positions are renumbered for the users that received
+    alerts.  A bucket's new version becomes visible once recorded in
+    ``_versions``; a retried batch is skipped or rewrites the same version.
     """
     folder = f"{work_dir}/inbox"
     records = read_log_stream(spark, base_dir, "alert_records", schemas.ALERT_RECORDS, max_files)
@@ -256,20 +283,25 @@ def start_inbox(spark: SparkSession, base_dir: str, work_dir: str, trigger: dict
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if _version_done(spark, folder, batch_id):
             return
-        fresh = ib.unique_alerts(ib.distinct_records(batch))
-        previous = latest_version(spark, folder)
+        fresh = ib.unique_alerts(ib.distinct_records(batch)).withColumn("bucket", _bucket("userId", buckets))
+        previous = latest_inbox(spark, folder)
         if previous is None:
-            merged = ib.with_positions(fresh)
+            merged = ib.with_positions(fresh.drop("bucket"))
         else:
-            old = previous.select(*ib.ALERT_FIELDS)
-            new = fresh.join(old.select(*ib.ALERT_KEY), ib.ALERT_KEY, "left_anti")
+            touched_buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+            old = (previous.withColumn("bucket", _bucket("userId", buckets))
+                   .filter(F.col("bucket").isin(touched_buckets)).drop("bucket"))
+            new = fresh.drop("bucket").join(old.select(*ib.ALERT_KEY), ib.ALERT_KEY, "left_anti")
             touched = new.select("userId").distinct()
-            untouched = previous.join(touched, "userId", "left_anti")
+            untouched = old.join(touched, "userId", "left_anti")
             renumbered = ib.with_positions(
-                old.join(touched, "userId", "left_semi").unionByName(new))
+                old.select(*ib.ALERT_FIELDS).join(touched, "userId", "left_semi").unionByName(new))
             merged = untouched.unionByName(renumbered)
-        _commit_version(spark, folder, merged.repartitionByRange("userId")
-                        .sortWithinPartitions("userId", "position"), batch_id)
+        out = merged.withColumn("bucket", _bucket("userId", buckets))
+        (out.repartition("bucket").sortWithinPartitions("userId", "position")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/v={batch_id}"))
+        written = out.select("bucket").distinct().withColumn("version", F.lit(batch_id).cast("long"))
+        written.write.mode("append").parquet(f"{folder}/_versions")
 
     return _start(records.writeStream.foreachBatch(each_batch), work_dir, "inbox", trigger)
 
@@ -353,7 +385,7 @@ def alert_inbox_stream(spark: SparkSession, base_dir: str, work_dir: str | None
     """Newest version of the continuously maintained inbox."""
     work = _work(spark, work_dir, "alert_inbox_stream")
     _run(start_inbox(spark, base_dir, work))
-    return latest_version(spark, f"{work}/inbox").select(*ib.ALERT_FIELDS, "position")
+    return latest_inbox(spark, f"{work}/inbox").select(*ib.ALERT_FIELDS, "position")
 
 
 def record_stream_copy(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

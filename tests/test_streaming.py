@@ -62,7 +62,7 @@ def test_inbox_stream_equals_batch(spark, split_input, tmp_path):
     work = str(tmp_path / "work")
     jobs.start_inbox(spark, split_input, work, max_files=1).awaitTermination()
     cols = ["userId", "hashtag", "windowStart", "count", "msg", "position"]
-    assert _bag(jobs.latest_version(spark, f"{work}/inbox"), cols) == _bag(inbox.inbox(spark, split_input), cols)
+    assert _bag(jobs.latest_inbox(spark, f"{work}/inbox"), cols) == _bag(inbox.inbox(spark, split_input), cols)
 
 
 def test_trend_stream_counts_lie_in_range(spark, split_input, tmp_path):
