@@ -79,3 +79,44 @@ def test_trend_stream_counts_lie_in_range(spark, split_input, tmp_path):
     assert set(exact) <= set(scores)
     for key, n in scores.items():
         assert exact.get(key, 0) <= n <= upper[key]
+
+
+def _write_parts(src, dst_dir, name, parts, which):
+    """Write the chosen slices of a table (in arrival order) into its folder."""
+    key = "seq" if "seq" in pq.read_schema(src).names else "recordOffset"
+    table = pq.read_table(src).sort_by(key)
+    os.makedirs(f"{dst_dir}/{name}.parquet", exist_ok=True)
+    step = -(-table.num_rows // parts)
+    for i in which:
+        pq.write_table(table.slice(i * step, step), f"{dst_dir}/{name}.parquet/part-{i:03d}.parquet")
+
+
+def test_resume_after_stop_with_new_lines(spark, small, tmp_path):
+    logs = ["post_requests", "interest_commands", "alert_records"]
+    src = str(tmp_path / "in")
+    for name in logs:
+        _write_parts(f"{small}/{name}.parquet", src, name, 4, [0, 1])
+    for name in ["interest_snapshot", "trend_rules"]:
+        os.symlink(f"{small}/{name}.parquet", f"{src}/{name}.parquet")
+    work = str(tmp_path / "work")
+
+    def run_all():
+        jobs.start_ingest(spark, src, work).awaitTermination()
+        jobs.start_interests(spark, src, work).awaitTermination()
+        jobs.start_snapshots(spark, src, work).awaitTermination()
+        jobs.start_inbox(spark, src, work).awaitTermination()
+
+    run_all()
+    for name in logs:
+        _write_parts(f"{small}/{name}.parquet", src, name, 4, [2, 3])
+    run_all()
+
+    cols = ["seq", "postId", "userId", "text", "timestamp"]
+    assert _bag(jobs.accepted_posts(spark, work, stream=False), cols) == _bag(ingest.post_ingest(spark, small), cols)
+    log_cols = ["seq", "userId", "hashtags", "deleted"]
+    assert _bag(spark.read.parquet(f"{work}/changelog"), log_cols) == _bag(interests.changelog(spark, small), log_cols)
+    snap_cols = ["userId", "hashtags", "updatedMs"]
+    assert (_bag(jobs.latest_version(spark, f"{work}/snapshot"), snap_cols)
+            == _bag(interests.interest_snapshot_upsert(spark, small), snap_cols))
+    inbox_cols = ["userId", "hashtag", "windowStart", "msg", "position"]
+    assert _bag(jobs.latest_inbox(spark, f"{work}/inbox"), inbox_cols) == _bag(inbox.inbox(spark, small), inbox_cols)
