@@ -44,3 +44,11 @@ def test_distinct_posters_close(spark, small):
     assert set(got) == set(exact)
     for key, n in exact.items():
         assert abs(got[key] - n) <= 0.1 * n
+
+
+def test_distinct_large_and_small_groups(spark):
+    big = spark.range(60_000).select(F.lit("big").alias("g"), F.concat(F.lit("user"), F.col("id").cast("string")).alias("u"))
+    small = spark.createDataFrame([("small", f"u{i % 9}") for i in range(50)], "g string, u string")
+    got = {r["g"]: r["n"] for r in sketches.distinct_per_group(big.unionByName(small), ["g"], "u", "n").collect()}
+    assert got["small"] == 9
+    assert abs(got["big"] - 60_000) <= 0.1 * 60_000
