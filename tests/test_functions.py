@@ -81,3 +81,19 @@ def test_window_start_is_epoch_aligned(spark):
     df = spark.createDataFrame([(0,), (299_999,), (300_000,), (1_773_468_010_235,)], "t long")
     got = [r["w"] for r in df.select(tx.window_start(F.col("t")).alias("w")).collect()]
     assert got == [0, 0, 300_000, 1_773_468_000_000]
+
+
+def test_avro_refuses_null_fields(spark, tmp_path):
+    import pytest
+
+    from surgeline.plans.inbox import read_alerts_avro, write_alerts_avro
+
+    row = ("u1", "#ai", 0, 300_000, 0.5, 150, "\U0001F525 #ai spiked to 150")
+    schema = "userId string, hashtag string, windowStart long, windowEnd long, surgeScore float, count int, msg string"
+    good = spark.createDataFrame([row], schema)
+    path = write_alerts_avro(good, str(tmp_path / "good"))
+    back = read_alerts_avro(spark, path).collect()
+    assert [tuple(r) for r in back] == [row]
+    bad = spark.createDataFrame([(None,) + row[1:]], schema)
+    with pytest.raises(Exception):
+        write_alerts_avro(bad, str(tmp_path / "bad"))

@@ -98,3 +98,18 @@ def test_current_alerts_are_ever_alerts(spark, small):
     assert cur.exceptAll(ever).count() == 0
     reach = alerts.trend_reach(spark, small).agg(F.sum("current_followers")).first()[0]
     assert reach == cur.count()
+
+
+def test_rules_can_be_replaced(spark, small):
+    from surgeline.plans import alerts
+
+    top = alerts._top(spark, small)
+    low = alerts.trend_alerts_with_rules(spark, small, min_surge=0.0, min_count=1)
+    assert low.count() == alerts.trend_alerts(spark, small).count()
+    keyword = top.orderBy(F.col("count").desc(), "hashtag").first()["hashtag"]
+    # made-up rule row for the test: only this keyword may alert
+    only = spark.createDataFrame([(keyword, 0.0, 1)], "hashtag string, minSurge double, minCount long")
+    got = alerts.trend_alerts_with_rules(spark, small, rules=only, min_surge=1e9, min_count=10 ** 9)
+    assert {r["hashtag"] for r in got.select("hashtag").distinct().collect()} <= {keyword}
+    resolved = alerts.resolve_rules(spark, small, rules=only).filter(F.col("hashtag") == keyword)
+    assert {r["rule_key"] for r in resolved.collect()} == {keyword}
