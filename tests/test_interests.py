@@ -104,7 +104,8 @@ def test_rules_can_be_replaced(spark, small):
     from surgeline.plans import alerts
 
     top = alerts._top(spark, small)
-    low = alerts.trend_alerts_with_rules(spark, small, min_surge=0.0, min_count=1)
+    none = spark.createDataFrame([], "hashtag string, minSurge double, minCount long")
+    low = alerts.trend_alerts_with_rules(spark, small, rules=none, min_surge=0.0, min_count=1)
     assert low.count() == alerts.trend_alerts(spark, small).count()
     keyword = top.orderBy(F.col("count").desc(), "hashtag").first()["hashtag"]
     # made-up rule row for the test: only this keyword may alert
