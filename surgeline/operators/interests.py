@@ -140,9 +140,10 @@ def changelog(tagged: DataFrame, snapshot: DataFrame, bucket: int = 64) -> DataF
 
     Commands are numbered per user (``idx``, by a balanced numbering that
     splits a very active user); each held tag is an interval of command
-    numbers, and the set after a command is every interval that covers it.  Intervals are joined to commands by (user, block of
-    ``bucket`` numbers), so the join emits only pairs of nearby rows
-    instead of all pairs of a user.
+    numbers, and the set after a command is every interval that covers it.
+    Intervals are joined to commands by (user, block of ``bucket``
+    numbers), so the join emits only pairs of nearby rows instead of all
+    pairs of a user.
     """
     cmds = number_within(tagged, "userId", [F.col("seq")], "idx").withColumn("idx", F.col("idx").cast("long"))
     sizes = cmds.groupBy("userId").agg(F.max("idx").alias("n"))
