@@ -120,3 +120,15 @@ def test_resume_after_stop_with_new_lines(spark, small, tmp_path):
             == _bag(interests.interest_snapshot_upsert(spark, small), snap_cols))
     inbox_cols = ["userId", "hashtag", "windowStart", "msg", "position"]
     assert _bag(jobs.latest_inbox(spark, f"{work}/inbox"), inbox_cols) == _bag(inbox.inbox(spark, small), inbox_cols)
+
+
+def test_end_to_end_rerun_repeats_nothing(spark, small, tmp_path):
+    work = str(tmp_path / "work")
+    first = jobs.end_to_end_resumable(spark, small, work_dir=work)
+    n = first.count()
+    again = jobs.end_to_end_resumable(spark, small, work_dir=work)
+    assert again.count() == n
+    key = ["userId", "hashtag", "windowStart"]
+    assert again.select(*key).distinct().count() == n
+    top = spark.read.parquet(f"{work}/top").select("hashtag", "windowStart").distinct().count()
+    assert top > 0 and n > 0
