@@ -78,17 +78,21 @@ def start_ingest(spark: SparkSession, base_dir: str, work_dir: str,
     """Request log -> ``checked`` folder, one row per distinct request.
 
     Accepted posts have ``outcome = 'accepted'`` and a ``postId``; refused
-    requests have ``outcome = 'refused'`` and an ``error``.  Repeated lines
-    are dropped by seq with streaming deduplication state, and repeats of a
-    user's text by per-fingerprint state holding the last accepted time.
+    requests have ``outcome = 'refused'`` and an ``error``.  Repeats of a
+    user's text are refused by per-fingerprint state holding the last
+    accepted time.
+    Copies of a valid line share its fingerprint, so that state also drops
+    them (the log arrives in seq order); only refused lines keep
+    deduplication state per seq.
     """
     raw = read_log_stream(spark, base_dir, "post_requests", schemas.POST_REQUESTS, max_files)
-    parsed = parse_post_requests(raw.dropDuplicates(["seq"]))
+    parsed = parse_post_requests(raw)
     checked = parsed.withColumn("error", post_error(F.col("userId"), F.col("text"), F.col("malformed")))
     valid = checked.filter(F.col("error").isNull()).select("seq", "ts_ms", "userId", "text")
     flagged = valid.groupBy("userId", "text").applyInPandasWithState(
         st.dedupe_with_state(), st.CHECKED_POST, st.DEDUP_STATE, "append", GroupStateTimeout.NoTimeout)
-    invalid = checked.filter(F.col("error").isNotNull()).select("seq", "ts_ms", "userId", "text", "error")
+    invalid = (checked.filter(F.col("error").isNotNull())
+               .select("seq", "ts_ms", "userId", "text", "error").dropDuplicates(["seq"]))
     rows = flagged.unionByName(invalid).select(
         "seq",
         F.when(F.col("error").isNull(), tx.post_id(F.col("seq"))).alias("postId"),
