@@ -26,9 +26,10 @@ from surgeline.sources.requests import distinct_lines, parse_interest_commands
 BEFORE_ALL = -(2 ** 63)
 
 
-def checked_commands(commands: DataFrame) -> DataFrame:
-    """Distinct command lines, parsed, with their first refusal ``error``."""
-    parsed = parse_interest_commands(distinct_lines(commands))
+def checked_commands(commands: DataFrame, distinct: bool = True) -> DataFrame:
+    """Command lines, parsed, with their first refusal ``error`` (repeated
+    lines removed unless ``distinct=False``)."""
+    parsed = parse_interest_commands(distinct_lines(commands) if distinct else commands)
     return parsed.withColumn("error", command_error(F.col("hashtags"), F.col("malformed")))
 
 

@@ -205,7 +205,9 @@ def start_interests(spark: SparkSession, base_dir: str, work_dir: str, trigger:
     """Command log -> ``changelog``, applying each user's valid commands in
     order with per-user state that starts from the stored set."""
     raw = read_log_stream(spark, base_dir, "interest_commands", schemas.INTEREST_COMMANDS, max_files)
-    checked = it.checked_commands(raw)
+    # Refused commands change nothing, and copies of a valid line are
+    # dropped by the user's state, so no state is kept per line.
+    checked = it.checked_commands(raw, distinct=False)
     tagged = it.with_tags(it.valid_commands(checked)).withColumn("tags", F.array_distinct("tags"))
     stored = it.stored_sets(read_table(spark, base_dir, "interest_snapshot"))
     rows = tagged.join(stored, "userId", "left").select("seq", "ts_ms", "userId", "action", "tags", "stored")
