@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from surgeline.operators.dedup import dedupe_in_order
 from surgeline.plans import ingest
