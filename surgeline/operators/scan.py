@@ -23,7 +23,10 @@ def order_bounds(table: DataFrame, order_col: str = "seq") -> tuple[int, int]:
 
 
 def default_chunks(spark: SparkSession) -> int:
-    return max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Four ranges per core of the cluster (at least 16), so the running
+    window inside a range is spread over every core; the prefix table then
+    has that many rows."""
+    return max(16, 4 * spark.sparkContext.defaultParallelism)
 
 
 def running_max_before(rows: DataFrame, bounds: tuple[int, int], chunks: int,
