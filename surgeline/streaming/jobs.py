@@ -17,6 +17,11 @@ downstream stream only ever reads committed files:
   micro-batch writing new versions of the buckets it touches;
 * record copy: alert records -> a typed, exactly-once ``records`` folder.
 
+The logs must arrive in arrival (``seq``) order: a file stream takes new
+files in order of modification time, so each new file must hold later lines
+than the files before it.  The per-key state relies on that order to apply
+commands and refuse repeats as the service would, and to drop copies.
+
 Every ``start_*`` function returns the running query; pass ``trigger`` to run
 continuously (for example ``{"processingTime": "30 seconds"}``).  The
 ``*_stream`` functions run their stages to the end of the available input

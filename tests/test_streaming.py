@@ -16,7 +16,16 @@ def _split_table(src, dst_dir, name, parts):
     os.makedirs(f"{dst_dir}/{name}.parquet", exist_ok=True)
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), f"{dst_dir}/{name}.parquet/part-{i:03d}.parquet")
+        _write_in_order(table.slice(i * step, step), f"{dst_dir}/{name}.parquet/part-{i:03d}.parquet", i)
+
+
+def _write_in_order(table, path, i):
+    """Write one part and stamp it i seconds later than the first, since a
+    file stream takes files in modification order and the log must arrive
+    in seq order."""
+    pq.write_table(table, path)
+    stamp = 1_700_000_000 + i
+    os.utime(path, (stamp, stamp))
 
 
 @pytest.fixture()
@@ -88,7 +97,7 @@ def _write_parts(src, dst_dir, name, parts, which):
     os.makedirs(f"{dst_dir}/{name}.parquet", exist_ok=True)
     step = -(-table.num_rows // parts)
     for i in which:
-        pq.write_table(table.slice(i * step, step), f"{dst_dir}/{name}.parquet/part-{i:03d}.parquet")
+        _write_in_order(table.slice(i * step, step), f"{dst_dir}/{name}.parquet/part-{i:03d}.parquet", i)
 
 
 def test_resume_after_stop_with_new_lines(spark, small, tmp_path):
