@@ -1,7 +1,7 @@
 """Licence notices in texts, by templates with optional and replaceable parts.
 
 A template is the wording of a notice.  ``[words]`` may be missing and
-``{name:n}`` stands for up to n words of any kind, such as a holder's name.
+``{name:n}`` stands for one to n words of any kind, such as a holder's name.
 It compiles to an automaton over words that accepts a passage only if all
 mandatory words are there, in order and exactly.  The automaton runs only on
 texts that hold the template's longest run of mandatory words.
