@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding the input tables")
     parser.add_argument("out", help="new folder for the result (Parquet)")
     parser.add_argument("--master", default=None, help="Spark master (default local[*])")
-    parser.add_argument("--partitions", type=int, default=200, help="shuffle partitions")
+    parser.add_argument("--partitions", type=int, help="shuffle partitions; by default the session's own setting")
     args = parser.parse_args(argv)
     spark = build_session(args.master or "local[*]", app=f"surgeline-{args.job}",
                           shuffle_partitions=args.partitions)

@@ -21,6 +21,3 @@ INBOX_KEEP = 20
 # Threshold applied to a trend whose keyword has no rule row.
 DEFAULT_MIN_SURGE = 3.0
 DEFAULT_MIN_COUNT = 100
-
-# Largest table joined by broadcast without a shuffle, in rows.
-BROADCAST_MAX_ROWS = 100_000

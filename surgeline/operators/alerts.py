@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from surgeline import config
 from surgeline.functions.text import alert_message
-from surgeline.operators.joins import broadcast_if_small
 
 
 def resolve_rules(trends: DataFrame, rules: DataFrame | None,
@@ -22,9 +21,8 @@ def resolve_rules(trends: DataFrame, rules: DataFrame | None,
         return trends.select("*", F.lit(None).cast("string").alias("rule_key"),
                              F.lit(float(default_min_surge)).alias("minSurge"),
                              F.lit(int(default_min_count)).cast("long").alias("minCount"))
-    r = broadcast_if_small(rules.select(F.col("hashtag").alias("rule_key"),
-                                        F.col("minSurge").alias("_surge"),
-                                        F.col("minCount").alias("_count")))
+    r = rules.select(F.col("hashtag").alias("rule_key"), F.col("minSurge").alias("_surge"),
+                     F.col("minCount").alias("_count"))
     joined = trends.join(r, trends["hashtag"] == r["rule_key"], "left")
     matched = F.col("rule_key").isNotNull()
     return joined.select(

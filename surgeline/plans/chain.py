@@ -50,7 +50,7 @@ def keyword_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def marked_keyword_rows(spark: SparkSession, base_dir: str,
                         grace_ms: int = config.GRACE_MS) -> DataFrame:
     """Keyword rows with ``late`` and ``closed`` flags."""
-    bounds = order_bounds(read_table(spark, base_dir, "post_requests", spread=False).select("seq"))
+    bounds = order_bounds(read_table(spark, base_dir, "post_requests").select("seq"))
     return tr.mark_late(keyword_rows(spark, base_dir), bounds, default_chunks(spark), grace_ms)
 
 

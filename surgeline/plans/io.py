@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline.session import run_dir
@@ -16,6 +17,16 @@ def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None,
     return path
 
 
+def read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, job: str,
                    sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared folder and read it back.

@@ -39,8 +39,12 @@ def drop_late_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def final_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of windows already closed by event time (late rows kept)."""
-    rows = chain.marked_keyword_rows(spark, base_dir).filter("closed")
-    return tr.keyword_counts(rows).select("windowStart", "windowEnd", "keyword", "count")
+    counts = chain.keyword_rows(spark, base_dir).groupBy("windowStart", "windowEnd", "keyword").agg(
+        F.count(F.lit(1)).alias("count"), F.max("timestamp").alias("latest"))
+    counts = write_and_read(spark, counts, "window_counts")
+    newest = counts.agg(F.max("latest")).first()[0]
+    return (counts.filter(F.col("windowEnd") + config.GRACE_MS <= F.lit(newest))
+            .select("windowStart", "windowEnd", "keyword", "count"))
 
 
 def late_keyword_report(spark: SparkSession, base_dir: str) -> DataFrame:

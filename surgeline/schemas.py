@@ -2,15 +2,6 @@
 
 from pyspark.sql import types as T
 
-POST_BODY = T.StructType([
-    T.StructField("userId", T.StringType()),
-    T.StructField("text", T.StringType()),
-])
-
-COMMAND_BODY = T.StructType([
-    T.StructField("hashtags", T.ArrayType(T.StringType())),
-])
-
 POST_REQUESTS = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("ts_ms", T.LongType()),

@@ -8,26 +8,12 @@ valid JSON, or valid JSON that is not an object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surgeline import schemas
-
-
-CORRUPT = "_corrupt_record"
-
-
-def parse_body(body: Column, schema: T.StructType) -> Column:
-    """``body`` bound to ``schema`` plus the corrupt-record field."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(body, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-
-
-def malformed(parsed: Column) -> Column:
-    """True when the parsed body is not a readable JSON object (for a schema
-    of string fields only, which accept any JSON value)."""
-    return parsed.isNull() | parsed[CORRUPT].isNotNull()
+#: Stands after the body in the parsed array: if it is not read, neither was all of the body.
+_END = "end of body"
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
@@ -36,20 +22,31 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def _parsed(log: DataFrame, keep: list[str], *fields: str) -> DataFrame:
+    """The log with ``_body``: its bodies as structs of strings, null where malformed.
+
+    A body is parsed as the first element of an array with an end mark
+    behind it.  So text after the object, or a second object, shows.
+    """
+    schema = T.ArrayType(T.StructType([*(T.StructField(f, T.StringType()) for f in fields),
+                                       T.StructField(_END, T.StringType())]))
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{_END}":"1"}}]')), schema,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Exploding an array of one keeps Catalyst from copying the parser into
+    # every filter and column that reads its result.
+    found = log.select(*keep, F.explode(F.array(parsed)).alias("_found"))
+    whole = (F.size("_found") == 2) & F.col("_found")[1][_END].isNotNull()
+    return found.select(*keep, F.when(whole, F.col("_found")[0]).alias("_body"))
+
+
 def parse_post_requests(requests: DataFrame) -> DataFrame:
     """``seq, ts_ms, body`` -> ``seq, ts_ms, userId, text, malformed``.
 
     Fields of a malformed body are null.  Repeated lines are not removed
     here; callers apply :func:`distinct_lines` where the log may hold copies.
     """
-    with_body = requests.withColumn("_body", parse_body(F.col("body"), schemas.POST_BODY))
-    bad = malformed(F.col("_body"))
-    return with_body.select(
-        "seq", "ts_ms",
-        F.when(~bad, F.col("_body.userId")).alias("userId"),
-        F.when(~bad, F.col("_body.text")).alias("text"),
-        bad.alias("malformed"),
-    )
+    return _parsed(requests, ["seq", "ts_ms"], "userId", "text").select(
+        "seq", "ts_ms", "_body.userId", "_body.text", F.col("_body").isNull().alias("malformed"))
 
 
 def parse_interest_commands(commands: DataFrame) -> DataFrame:
@@ -59,12 +56,7 @@ def parse_interest_commands(commands: DataFrame) -> DataFrame:
     kept), or null when the body is malformed or the field is missing, null
     or not an array.
     """
-    # A field of the wrong type (a string for the list) also marks the
-    # corrupt record, so whether the body is an object is checked apart.
-    bad = F.col("body").isNull() | F.json_object_keys(F.col("body")).isNull()
-    parsed = F.from_json(F.col("body"), schemas.COMMAND_BODY)
-    return commands.select(
+    return _parsed(commands, ["seq", "ts_ms", "userId", "action"], "hashtags").select(
         "seq", "ts_ms", "userId", "action",
-        F.when(~bad, parsed["hashtags"]).alias("hashtags"),
-        bad.alias("malformed"),
-    )
+        F.from_json("_body.hashtags", T.ArrayType(T.StringType())).alias("hashtags"),
+        F.col("_body").isNull().alias("malformed"))

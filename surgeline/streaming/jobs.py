@@ -47,6 +47,7 @@ from surgeline.operators import inbox as ib
 from surgeline.operators import interests as it
 from surgeline.operators import posts as po
 from surgeline.operators import trends as tr
+from surgeline.plans.io import read_existing
 from surgeline.session import run_dir
 from surgeline.sources.requests import parse_post_requests
 from surgeline.sources.tables import read_table, table_path
@@ -153,9 +154,8 @@ def start_trends(spark: SparkSession, work_dir: str, grace_ms: int = config.GRAC
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest completed version of a versioned table, or None."""
-    try:
-        versions = spark.read.parquet(f"{folder}/_versions")
-    except Exception:
+    versions = read_existing(spark, f"{folder}/_versions", "version long")
+    if versions is None:
         return None
     row = versions.agg(F.max("version").alias("v")).first()
     if row is None or row["v"] is None:
@@ -164,10 +164,8 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def _version_done(spark: SparkSession, folder: str, version: int) -> bool:
-    try:
-        return spark.read.parquet(f"{folder}/_versions").filter(F.col("version") == version).limit(1).count() > 0
-    except Exception:
-        return False
+    versions = read_existing(spark, f"{folder}/_versions", "version long")
+    return versions is not None and versions.filter(F.col("version") == version).limit(1).count() > 0
 
 
 def _commit_version(spark: SparkSession, folder: str, df: DataFrame, version: int) -> None:
@@ -264,9 +262,8 @@ def _bucket(col: str, buckets: int):
 
 def latest_inbox(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest committed version of every inbox bucket, as one table."""
-    try:
-        versions = spark.read.parquet(f"{folder}/_versions")
-    except Exception:
+    versions = read_existing(spark, f"{folder}/_versions", "bucket int, version long")
+    if versions is None:
         return None
     newest = versions.groupBy("bucket").agg(F.max("version").alias("version")).collect()
     if not newest:
@@ -309,7 +306,7 @@ def start_inbox(spark: SparkSession, base_dir: str, work_dir: str, trigger: dict
                 old.select(*ib.ALERT_FIELDS).join(touched, "userId", "left_semi").unionByName(new))
             merged = untouched.unionByName(renumbered)
         out = merged.withColumn("bucket", _bucket("userId", buckets))
-        (out.repartition("bucket").sortWithinPartitions("userId", "position")
+        (out.repartitionByRange("bucket", "userId", "position").sortWithinPartitions("bucket", "userId", "position")
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/v={batch_id}"))
         written = out.select("bucket").distinct().withColumn("version", F.lit(batch_id).cast("long"))
         written.write.mode("append").parquet(f"{folder}/_versions")

@@ -40,3 +40,24 @@ def test_numbering_splits_a_hot_group(spark):
     got = number_within(df, "g", order, "pos", partitions=9)
     expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("int"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_bodies_are_parsed_once(spark, small):
+    from surgeline.plans import ingest
+
+    for query in (ingest.validate_posts, trends.top_trends):
+        assert query(spark, small)._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_user_filter_comes_before_the_sort(spark, small):
+    from surgeline.operators import inbox as ib
+    from surgeline.plans import inbox
+
+    seen = []
+    original = ib.with_positions
+    try:
+        ib.with_positions = lambda alerts: seen.append(alerts) or alerts
+        inbox.alerts_for_user(spark, small, ["nobody"])
+    finally:
+        ib.with_positions = original
+    assert "LeftSemi" in seen[0]._jdf.queryExecution().optimizedPlan().toString()
