@@ -104,12 +104,10 @@ def _search(spark: SparkSession, index: WindowIndex) -> Column:
 
     @F.arrow_udf("struct<n_words:long,hit:array<int>,items:array<string>>")
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in texts:
-            rows: list[dict] = []
-            for part in slices([column]):
-                words = [plain_words(t or b"") for t in utf8(part)]
-                rows += [{"n_words": len(w), "hit": hit, "items": items}
-                         for w, (hit, items) in zip(words, find_windows(shared.value, words))]
+        for part in slices(texts):
+            words = [plain_words(t or b"") for t in utf8(part)]
+            rows = [{"n_words": len(w), "hit": hit, "items": items}
+                    for w, (hit, items) in zip(words, find_windows(shared.value, words))]
             yield pa.array(rows, pa.struct([("n_words", pa.int64()), ("hit", pa.list_(pa.int32())),
                                             ("items", pa.list_(pa.string()))]))
 

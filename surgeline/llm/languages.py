@@ -28,7 +28,7 @@ from surgeline.llm.texts import is_held_out, lower_utf8, plain_words, read_corpu
 SIZES = (2, 3, 4)
 BUCKETS = 1 << 16
 #: Words whose features a Python worker remembers, and words in one forward-backward pass.
-MAX_WORDS = 500_000
+MAX_WORDS = 150_000
 PASS_WORDS = 1_000_000
 
 _LETTER = re.compile(r"[^\W\d_]")

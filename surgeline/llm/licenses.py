@@ -155,8 +155,8 @@ def license_scan(text: Column | str, templates: dict[str, str] | None = None) ->
     @F.arrow_udf("struct<n_words:long,n_base:long,first_word:long,last_word:long,base_labels:array<string>,"
                  "labels:array<string>,notices:array<struct<label:string,first_word:long,last_word:long>>,score:double>")
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in texts:
-            yield pa.array([scan_text(t or b"", automata) for part in slices([column]) for t in utf8(part)], kind)
+        for part in slices(texts):
+            yield pa.array([scan_text(t or b"", automata) for t in utf8(part)], kind)
 
     return scan(text)
 

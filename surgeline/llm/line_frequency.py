@@ -76,8 +76,8 @@ _FACTS = pa.struct([*((c, pa.int64()) for c in _COUNTS), ("text_hash", pa.int64(
 
 @F.arrow_udf(from_arrow_type(_FACTS))
 def _facts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in texts:
-        yield pa.array([line_facts(t or b"") for part in slices([column]) for t in utf8(part)], _FACTS)
+    for part in slices(texts):
+        yield pa.array([line_facts(t or b"") for t in utf8(part)], _FACTS)
 
 
 def boilerplate_lines(docs: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS,

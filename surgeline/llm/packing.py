@@ -158,9 +158,9 @@ def token_pieces(text: Column | str, tokenizer: str, end_id: int, capacity: int
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = text_encoder(tokenizer)
-        for column in texts:
+        for part in slices(texts):
             rows = []
-            for ids in (ids + end for part in slices([column]) for ids in encoder.encode_all(part.to_pylist())):
+            for ids in (ids + end for ids in encoder.encode_all(part.to_pylist())):
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows.append([(i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surgeline.llm.texts import is_held_out, labelled_sample, read_corpus, utf8
+from surgeline.llm.texts import is_held_out, labelled_sample, read_corpus, slices, utf8
 
 STATISTICS = ("words", "word_length", "symbols", "symbol_share", "pipes", "exclamations", "exclamation_share",
               "capitals", "capital_share", "digit_share", "repeats", "repeat_share", "distinct_share",
@@ -62,8 +62,8 @@ def statistics(text: bytes) -> tuple[float, ...]:
 
 @F.arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in STATISTICS]))
 def text_statistics(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in texts:
-        table = np.array([statistics(t or b"") for t in utf8(column)], float).reshape(-1, len(STATISTICS))
+    for part in slices(texts):
+        table = np.array([statistics(t or b"") for t in utf8(part)], float).reshape(-1, len(STATISTICS))
         yield pa.StructArray.from_arrays([pa.array(c) for c in table.T.copy()], list(STATISTICS))
 
 

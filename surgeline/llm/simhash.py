@@ -58,8 +58,8 @@ def simhash(text: Column | str, shingle: int = SHINGLE) -> Column:
     """64-bit SimHash as a signed long.  A null text counts as empty and has the fingerprint zero."""
     @F.arrow_udf("long")
     def of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in texts:
-            found = [fingerprint(t or b"", shingle) for part in slices([column]) for t in utf8(part)]
+        for part in slices(texts):
+            found = [fingerprint(t or b"", shingle) for t in utf8(part)]
             yield pa.array(np.array(found, np.uint64).view(np.int64))
 
     return of(text)

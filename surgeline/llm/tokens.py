@@ -16,8 +16,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words that a Python worker remembers, about 150 MB.
-MAX_WORDS = 800_000
+#: Distinct words that a Python worker remembers, about 70 MB.
+MAX_WORDS = 350_000
 
 _UNSAFE_SPACE = re.compile(r" (?=\s|\Z)")
 _SAFE_CUT = re.compile(r" (?=\S)")

@@ -29,7 +29,7 @@ BUCKETS = 1 << 17
 #: How strongly toxic words outweigh others in the average of a text.
 SHARP = 10.0
 #: Words whose score a Python worker remembers.
-MAX_WORDS = 500_000
+MAX_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -133,10 +133,8 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, float] = {}
-        for column in texts:
-            parts = [score_texts(shared.value, [plain_words(t or b"") for t in lower_utf8(part)], known)
-                     for part in slices([column])]
-            yield pa.array(np.concatenate(parts) if parts else np.zeros(0))
+        for part in slices(texts):
+            yield pa.array(score_texts(shared.value, [plain_words(t or b"") for t in lower_utf8(part)], known))
 
     return score(text)
 
