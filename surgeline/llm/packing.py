@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgeline.llm.texts import read_corpus, slices
-from surgeline.llm.tokens import text_encoder, tokenizer_file
+from surgeline.llm.tokens import TextEncoder, tokenizer_file
 from surgeline.plans.io import write_and_read
 
 CAPACITY = 2048
@@ -157,7 +157,7 @@ def token_pieces(text: Column | str, tokenizer: str, end_id: int, capacity: int
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         for part in slices(texts):
             rows = []
             for ids in (ids + end for ids in encoder.encode_all(part.to_pylist())):

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.llm.texts import read_corpus, slices
-from surgeline.llm.tokens import text_encoder, tokenizer_file
+from surgeline.llm.tokens import TextEncoder, tokenizer_file
 from surgeline.session import run_dir
 
 MAGIC = b"EFTOKEN1"
@@ -171,7 +171,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
 
         def rows() -> Iterator[tuple[int | None, bytes]]:
             for part in slices(batches):

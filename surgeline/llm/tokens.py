@@ -11,12 +11,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words that a Python worker remembers, about 70 MB.
+#: Distinct words that a task remembers, about 70 MB.
 MAX_WORDS = 350_000
 
 _UNSAFE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -68,12 +67,6 @@ class TextEncoder:
         return [head + b"".join(map(ids.__getitem__, words[1:])) for head, words in zip(heads, cut)]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker and tokenizer file."""
-    return TextEncoder(path)
-
-
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
