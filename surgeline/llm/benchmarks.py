@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from surgeline.llm.texts import plain_words, read_corpus, slices, utf8
 from surgeline.plans.io import write_and_read
@@ -99,58 +99,64 @@ def find_windows(index: WindowIndex, texts: list[list[bytes]]) -> list[tuple[lis
             for k, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist()))]
 
 
-def _search(spark: SparkSession, index: WindowIndex) -> Column:
+def without_words(text: str, gone: list[int]) -> str:
+    """A text without the words at the given places, in order, and what stands between neighbours of them."""
+    places, kept, at, last = [m.span() for m in _WORD.finditer(text)], [], 0, -2
+    for i in gone:
+        if i != last + 1:
+            kept.append(text[at:places[i][0]])
+        at, last = places[i][1], i
+    return "".join([*kept, text[at:]])
+
+
+_HITS = pa.struct([("n_words", pa.int64()), ("hit", pa.list_(pa.int32())), ("items", pa.list_(pa.string())),
+                   ("rest", pa.string())])
+
+
+def _search(spark: SparkSession, index: WindowIndex, before: Column, rest: bool) -> Column:
+    """Hits in ``text``, added to those found before."""
     shared = spark.sparkContext.broadcast(index)
 
-    @F.arrow_udf("struct<n_words:long,hit:array<int>,items:array<string>>")
-    def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(texts):
-            words = [plain_words(t or b"") for t in utf8(part)]
-            rows = [{"n_words": len(w), "hit": hit, "items": items}
-                    for w, (hit, items) in zip(words, find_windows(shared.value, words))]
-            yield pa.array(rows, pa.struct([("n_words", pa.int64()), ("hit", pa.list_(pa.int32())),
-                                            ("items", pa.list_(pa.string()))]))
+    @F.arrow_udf(from_arrow_type(_HITS))
+    def search(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for part in slices(pa.record_batch(list(c), ["text", "before"]) for c in columns):
+            texts = utf8(part["text"])
+            words = [plain_words(t or b"") for t in texts]
+            rows = []
+            for text, w, (hit, items), known in zip(texts, words, find_windows(shared.value, words),
+                                                    part["before"].to_pylist()):
+                if known:
+                    hit, items = sorted({*hit, *known["hit"]}), sorted({*items, *known["items"]})
+                rows.append({"n_words": len(w), "hit": hit, "items": items,
+                             "rest": without_words(text.decode(), hit) if rest and hit else None})
+            yield pa.array(rows, _HITS)
 
-    return search("text")
+    # Else Spark would search once more for each filter on the result.
+    return search.asNondeterministic()("text", before)
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, out: str = "hits", window: int = WINDOW,
-                        part_chars: int = PART_CHARS) -> DataFrame:
-    """``docs`` with a struct ``out``: n_words, hit (positions of words inside benchmark windows), items (their ids)."""
+                        part_chars: int = PART_CHARS, rest: bool = False) -> DataFrame:
+    """``docs`` with a struct ``out`` of what was found in ``text``.
+
+    Its fields are n_words, hit (positions of words inside benchmark
+    windows), items (their ids) and, if ``rest`` is asked for, the text
+    without the words hit; that is null where none is.
+    """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter(F.col("text").isNotNull())
     chars = items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     parts = max(1, -(-chars // part_chars))
+    found = F.lit(None).cast(from_arrow_type(_HITS))
     for k in range(parts):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
-        found = _search(spark, index_windows([(r["item_id"], r["text"].encode()) for r in part], window))
-        if k == 0:
-            docs = docs.withColumn(out, found)
-            continue
-        docs = write_and_read(spark, docs, "benchmark-hits").withColumn("_more", found)
-        docs = docs.withColumn(out, F.struct(
-            F.col(f"{out}.n_words").alias("n_words"),
-            F.array_union(f"{out}.hit", "_more.hit").alias("hit"),
-            F.array_sort(F.array_union(f"{out}.items", "_more.items")).alias("items"))).drop("_more")
+        index = index_windows([(r["item_id"], r["text"].encode()) for r in part], window)
+        if k:
+            docs, found = write_and_read(spark, docs, "benchmark-hits"), F.col(out)
+        docs = docs.withColumn(out, _search(spark, index, found, rest and k == parts - 1))
     return docs
 
 
-@F.arrow_udf(T.StringType())
-def without_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    """Each text without the words at the given positions and what stands between neighbours of them."""
-    cleaned = []
-    for text, hit in zip(texts.to_pylist(), hits.to_pylist()):
-        if text and hit:
-            places, gone, kept, at, last = [m.span() for m in _WORD.finditer(text)], sorted(hit), [], 0, -2
-            for i in gone:
-                if i != last + 1:
-                    kept.append(text[at:places[i][0]])
-                at, last = places[i][1], i
-            text = "".join([*kept, text[at:]])
-        cleaned.append(text)
-    return pa.array(cleaned, pa.string())
-
-
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5) -> DataFrame:
     """``docs`` without benchmark passages.
 
@@ -159,14 +165,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5)
     is one, is counted anew for texts that changed.
     """
     hits = "_benchmark_hits"
-    found = with_benchmark_hits(docs, benchmark, hits)
-    n_hit = F.size(f"{hits}.hit")
-    found = found.filter(n_hit <= max_share * F.col(f"{hits}.n_words")).withColumn(
-        "text", F.when(n_hit > 0, without_words("text", f"{hits}.hit")).otherwise(F.col("text")))
+    found = with_benchmark_hits(docs, benchmark, hits, rest=True)
+    rest = F.col(f"{hits}.rest")
+    changed = {"text": F.coalesce(rest, "text")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(n_hit > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-                                 .otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+        changed["n_chars"] = F.coalesce(F.length(rest).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return (found.filter(F.size(f"{hits}.hit") <= max_share * F.col(f"{hits}.n_words"))
+            .withColumns(changed).select(*docs.columns))
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,11 +34,16 @@ def lower_utf8(column: pa.Array) -> list[bytes | None]:
     return pc.utf8_lower(column).cast(pa.binary()).to_pylist()
 
 
-def slices(batches: Iterator[Any], rows: int = 500) -> Iterator[Any]:
-    """Shorter Arrow batches or arrays, so that a task holds few texts at a time."""
+def slices(batches: Iterator[Any], rows: int = 500, size: int = 4_000_000) -> Iterator[Any]:
+    """Shorter Arrow batches or arrays, of at most ``rows`` rows and, unless one row is longer, ``size`` bytes."""
     for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
+        start = 0
+        while start < len(batch):
+            n = rows
+            while n > 1 and batch.slice(start, n).nbytes > size:
+                n //= 2
+            yield batch.slice(start, n)
+            start += n
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
