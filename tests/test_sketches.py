@@ -22,6 +22,14 @@ def test_heavy_hitters_bounds(spark):
         assert exact[key] >= 0.009 * totals[key[0]]
 
 
+def test_heavy_hitters_of_many_groups_in_one_task(spark):
+    # 3000 groups of 40 rows, 30 of them one item; few counters may be held at a time.
+    df = (spark.range(120_000).select((F.col("id") % 3000).alias("g"), F.floor(F.col("id") / 3000).alias("n"))
+          .select("g", F.when(F.col("n") < 30, "big").otherwise(F.concat(F.lit("k"), "n")).alias("item")).coalesce(1))
+    got = sketches.heavy_hitters(df, "g", "item", share=0.5, slack=0.1, max_counters=500)
+    assert got.filter("item = 'big' and est_count between 26 and 30").count() == got.count() == 3000
+
+
 def test_heavy_keywords_on_data(spark, small):
     counts = trends.keyword_counts(spark, small)
     totals = counts.groupBy("windowStart").agg(F.sum("count").alias("total"))
