@@ -38,17 +38,17 @@ def keyword_counts(windowed: DataFrame) -> DataFrame:
     return windowed.groupBy("windowStart", "windowEnd", "keyword").agg(F.count(F.lit(1)).alias("count"))
 
 
-def mark_late(windowed: DataFrame, bounds: tuple[int, int], chunks: int,
-              grace_ms: int = config.GRACE_MS) -> DataFrame:
+def mark_late(windowed: DataFrame, splits: list[float], grace_ms: int = config.GRACE_MS) -> DataFrame:
     """Add ``late`` and ``closed`` to windowed keyword rows.
 
     A row is late when a keyword row of an earlier arrival (smaller ``seq``)
     had a time at or past its window end plus the grace.  A window is closed
     once the largest time over all keyword rows reaches its end plus grace.
     Only posts with keywords advance time, and rows of one post share a
-    ``seq``, so they never make each other late.
+    ``seq``, so they never make each other late.  ``splits`` are ranges of
+    ``seq`` to work on in parallel (see ``order_splits``).
     """
-    marked = running_max_before(windowed, bounds, chunks, order_col="seq", value_col="timestamp",
+    marked = running_max_before(windowed, splits, order_col="seq", value_col="timestamp",
                                 out_col="_prev_max", total_col="_max_ts")
     deadline = F.col("windowEnd") + grace_ms
     return (

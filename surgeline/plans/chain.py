@@ -14,7 +14,7 @@ from surgeline import config
 from surgeline.operators import interests as it
 from surgeline.operators import posts as po
 from surgeline.operators import trends as tr
-from surgeline.operators.scan import default_chunks, order_bounds
+from surgeline.operators.scan import default_chunks, order_splits
 from surgeline.sources.tables import read_table
 
 
@@ -50,8 +50,8 @@ def keyword_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def marked_keyword_rows(spark: SparkSession, base_dir: str,
                         grace_ms: int = config.GRACE_MS) -> DataFrame:
     """Keyword rows with ``late`` and ``closed`` flags."""
-    bounds = order_bounds(read_table(spark, base_dir, "post_requests").select("seq"))
-    return tr.mark_late(keyword_rows(spark, base_dir), bounds, default_chunks(spark), grace_ms)
+    splits = order_splits(requests(spark, base_dir), default_chunks(spark))
+    return tr.mark_late(keyword_rows(spark, base_dir), splits, grace_ms)
 
 
 def all_counts(spark: SparkSession, base_dir: str) -> DataFrame:

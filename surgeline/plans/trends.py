@@ -120,12 +120,14 @@ def trend_streaks(spark: SparkSession, base_dir: str, window_ms: int = config.WI
 
 def keyword_timeline(spark: SparkSession, base_dir: str, window_ms: int = config.WINDOW_MS) -> DataFrame:
     """Per keyword, its count in every window from first to last appearance."""
-    counts = chain.all_counts(spark, base_dir).select("keyword", "windowStart", "count")
-    spans = counts.groupBy("keyword").agg(F.min("windowStart").alias("lo"), F.max("windowStart").alias("hi"))
-    grid = spans.select("keyword", F.explode(F.sequence("lo", "hi", F.lit(window_ms))).alias("windowStart"))
+    counts = chain.all_counts(spark, base_dir)
+    following = F.lead("windowStart").over(Window.partitionBy("keyword").orderBy("windowStart"))
+    last = F.coalesce(following - window_ms, "windowStart")
     return (
-        grid.join(counts, ["keyword", "windowStart"], "left")
-        .select("keyword", "windowStart", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+        counts.withColumn("_filled", F.sequence("windowStart", last, F.lit(window_ms)))
+        .select("keyword", F.posexplode("_filled").alias("_gap", "_start"), "count")
+        .select("keyword", F.col("_start").alias("windowStart"),
+                F.when(F.col("_gap") == 0, F.col("count")).otherwise(0).cast("long").alias("count"))
     )
 
 

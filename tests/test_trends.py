@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from surgeline.operators import trends as tr
-from surgeline.operators.scan import running_max_before
+from surgeline.operators.scan import order_splits, running_max_before
 from surgeline.plans import chain, trends
 
 W, GRACE = 300_000, 10_000
@@ -14,12 +14,25 @@ W, GRACE = 300_000, 10_000
 def test_running_max_before(spark):
     data = [(s, (s * 7919) % 1000) for s in range(1, 400)] + [(s, 5) for s in range(1, 400, 50)]
     df = spark.createDataFrame(data, "seq long, timestamp long")
-    got = running_max_before(df, (1, 399), 7).collect()
+    got = running_max_before(df, order_splits(df, 7)).collect()
     for r in got:
         earlier = [t for s, t in data if s < r["seq"]]
         assert r["prev_max"] == (max(earlier) if earlier else None)
 
 
+def test_outlying_order_leaves_ranges_balanced(spark):
+    df = spark.createDataFrame([(s, s) for s in [*range(1000), 10**15]], "seq long, timestamp long")
+    inner = order_splits(df, 8)[1:-1]
+    sizes = Counter(sum(s >= b for b in inner) for s in range(1000))
+    assert len(sizes) == 8 and max(sizes.values()) < 250
+    assert running_max_before(df, order_splits(df, 8)).filter("prev_max = seq - 1").count() == 999
+
+
+def test_ranges_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "seq long, timestamp long")
+    assert running_max_before(df, order_splits(df, 8)).count() == 0
+
+
 def test_late_rule_and_closing(spark):
     # Times are seconds from a window boundary at 3,000,000 ms.
     base = 3_000_000
@@ -27,7 +40,7 @@ def test_late_rule_and_closing(spark):
              (7, 310, "z"), (8, 6, "c"), (9, 7, "c"), (10, 2000, "end")]
     df = spark.createDataFrame([(s, base + t * 1000, k) for s, t, k in posts],
                                "seq long, timestamp long, keyword string")
-    marked = tr.mark_late(tr.with_window(df), (1, 10), 3)
+    marked = tr.mark_late(tr.with_window(df), order_splits(df, 3))
     kept = marked.filter(F.col("closed") & ~F.col("late"))
     counts = {(r["windowStart"] - base, r["keyword"]): r["count"] for r in tr.keyword_counts(kept).collect()}
     assert counts == {(0, "a"): 2, (0, "b"): 2, (0, "c"): 1, (300_000, "z"): 2}
