@@ -27,9 +27,10 @@ from surgeline.llm.texts import is_held_out, lower_utf8, plain_words, read_corpu
 
 SIZES = (2, 3, 4)
 BUCKETS = 1 << 16
-#: Words whose features a Python worker remembers, and words in one forward-backward pass.
+#: Words whose features a Python worker remembers.
 MAX_WORDS = 150_000
-PASS_WORDS = 1_000_000
+#: Words times languages in one forward-backward pass.
+PASS_CELLS = 4_000_000
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -109,43 +110,56 @@ def _mixed(texts: list[list[bytes]], labels: list[int], rng: np.random.Generator
 
 def fit_languages(texts: list[list[bytes]], labels: list[str], mixed: int = 6_000, words: int = 40, steps: int = 60,
                   rate: float = 0.2, seed: int = 5) -> LanguageModel:
-    """Learn from texts of one language each, all with words, by following the likelihood's gradient with Adam."""
+    """Learn from texts of one language each, all with words, by following the likelihood's gradient with Adam.
+
+    Beyond a hundred languages there are more than ``mixed`` training texts,
+    so that each language still has its share.
+    """
     languages = tuple(sorted(set(labels)))
     k = len(languages)
     rng = np.random.default_rng(seed)
-    by_language = [[t for t, name in zip(texts, labels) if name == x] for x in languages]
-    even = [(t, i) for i, own in enumerate(by_language) for t in (own * (-(-400 // len(own))))[:max(400, len(own))]]
-    mixes, tags = _mixed([t for t, _ in even], [i for _, i in even], rng, mixed, words)
-    common = [w for w, n in Counter(w for t in mixes for w in t).most_common(5_000) if n > 4]
+    by_language: dict[str, list[list[bytes]]] = {x: [] for x in languages}
+    for text, name in zip(texts, labels):
+        by_language[name].append(text)
+    even = [(t, i) for i, own in enumerate(by_language.values())
+            for t in (own * (-(-400 // len(own))))[:max(400, len(own))]]
+    mixes, tags = _mixed([t for t, _ in even], [i for _, i in even], rng, max(mixed, 60 * k), words)
+    common = [w for w, n in Counter(w for t in mixes for w in t).most_common(max(5_000, 50 * k)) if n > 4]
     lexicon = {w: i for i, w in enumerate(common)}
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for t in mixes for w in t))}
-    flat = np.fromiter((vocabulary[w] for t in mixes for w in t), np.int64)
-    gold = np.eye(k)[np.concatenate(tags)]
-    inside = (np.arange(len(flat)) % words != 0)[1:]
-    seen = gold[:-1][inside].T @ gold[1:][inside]
-    word, ids = ngram_features(list(vocabulary), SIZES, BUCKETS)
-    used, ids = np.unique(ids, return_inverse=True)
-    share = 1 / np.maximum(np.bincount(word, minlength=len(vocabulary)), 1)
-    entry = np.array([lexicon.get(w, len(lexicon)) for w in vocabulary])
-    params = [np.zeros((len(used), k)), np.zeros((len(lexicon) + 1, k)), np.zeros((k, k))]
+    total = len(mixes) * words
+    seen = np.zeros((k, k))
+    parts = []
+    size = max(1, PASS_CELLS // (words * k))
+    for at in range(0, len(mixes), size):
+        vocabulary: dict[bytes, int] = {}
+        flat = np.array([vocabulary.setdefault(w, len(vocabulary)) for t in mixes[at:at + size] for w in t])
+        gold = np.array(tags[at:at + size])
+        seen += np.bincount((gold[:, :-1] * k + gold[:, 1:]).ravel(), minlength=k * k).reshape(k, k)
+        word, ids = ngram_features(list(vocabulary), SIZES, BUCKETS)
+        share = 1 / np.maximum(np.bincount(word, minlength=len(vocabulary)), 1)
+        entry = np.array([lexicon.get(w, len(lexicon)) for w in vocabulary])
+        parts.append((flat, gold.ravel(), word, ids, share, entry))
+    params = [np.zeros((BUCKETS, k)), np.zeros((len(lexicon) + 1, k)), np.zeros((k, k))]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    lengths = np.full(len(mixes), words)
     for i in range(1, steps + 1):
         ngrams, entries, changes = params
-        weights = np.stack([np.bincount(word, ngrams[ids, c], len(vocabulary)) * share for c in range(k)], 1)
-        chance, expected = marginals((weights + entries[entry])[flat], lengths, changes)
-        error = np.stack([np.bincount(flat, column, len(vocabulary)) for column in (chance - gold).T], 1) / len(flat)
-        grads = [np.stack([np.bincount(ids, (error[:, c] * share)[word], len(used)) for c in range(k)], 1),
-                 np.stack([np.bincount(entry, error[:, c], len(lexicon) + 1) for c in range(k)], 1),
-                 (expected - seen) / len(flat)]
+        grads = [np.zeros_like(ngrams), np.zeros_like(entries), -seen / total]
+        for flat, gold, word, ids, share, entry in parts:
+            n = len(entry)
+            weights = np.stack([np.bincount(word, ngrams[ids, c], n) * share for c in range(k)], 1) + entries[entry]
+            chance, expected = marginals(weights[flat], np.full(len(flat) // words, words), changes)
+            chance[np.arange(len(flat)), gold] -= 1
+            for c in range(k):
+                error = np.bincount(flat, chance[:, c], n) / total
+                grads[0][:, c] += np.bincount(ids, (error * share)[word], BUCKETS)
+                grads[1][:, c] += np.bincount(entry, error, len(lexicon) + 1)
+            grads[2] += expected / total
         grads[1][-1] = 0  # words outside the lexicon have no entry
         for p, (m, v), g in zip(params, moments, grads):
             m += 0.1 * (g + 1e-7 * p - m)
             v += 0.01 * (g * g - v)
             p -= rate * (m / (1 - 0.9 ** i)) / (np.sqrt(v / (1 - 0.99 ** i)) + 1e-8)
-    table = np.zeros((BUCKETS, k))
-    table[used] = params[0]
-    return LanguageModel(languages, table, lexicon, params[1], params[2])
+    return LanguageModel(languages, params[0], lexicon, params[1], params[2])
 
 
 def text_languages(model: LanguageModel, texts: list[list[bytes]],
@@ -167,20 +181,25 @@ def text_languages(model: LanguageModel, texts: list[list[bytes]],
     return np.add.reduceat(chance, np.cumsum(lengths) - lengths) / lengths[:, None]
 
 
-def train_languages(docs: DataFrame, per_language: int = 400, max_languages: int = 50) -> LanguageModel | None:
-    """Fit on ``per_language`` texts of each of the ``max_languages`` most frequent languages, up to 20,000 characters.
+def train_languages(docs: DataFrame, per_language: int = 400, max_chars: int = 20_000) -> LanguageModel | None:
+    """Fit on ``per_language`` texts of every language that a document names.
 
-    Held-out documents are never learned from.  Without labelled texts there is no model.
+    Of a long text only the first ``max_chars`` characters from its first
+    letter on are read, and fewer from a hundred languages on, so the sample
+    fits in memory.  Held-out documents are never learned from.  Without
+    labelled texts there is no model.
     """
-    usable = (docs.filter(F.col("lang").isNotNull() & ~is_held_out("doc_id") & (F.length("text") <= 20_000)
-                          & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang"))
-    names = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
+    usable = (docs.filter(F.col("lang").isNotNull() & ~is_held_out("doc_id") & F.col("text").rlike(r"\p{L}"))
+              .select("doc_id", "lang"))
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (usable.join(F.broadcast(names), "lang").withColumn("n", F.row_number().over(drawn))
-              .filter(F.col("n") <= per_language).select("doc_id").distinct())
-    found = docs.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id").filter("text IS NOT NULL").collect()
-    rows = sorted((plain_words(r["text"].lower().encode()), r["lang"]) for r in found if r["lang"] is not None)
-    rows = [(words, name) for words, name in rows if words]
+    picked = (usable.withColumn("n", F.row_number().over(drawn)).filter(F.col("n") <= per_language)
+              .select("doc_id", "lang").distinct())
+    languages = usable.agg(F.count_distinct("lang")).first()[0]
+    stretch = rf"(?s)\p{{L}}.{{0,{max(max_chars // max(languages // 50, 1), 1) - 1}}}"
+    found = (docs.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"])
+             .select("lang", F.regexp_extract("text", stretch, 0).alias("text")).filter("text != ''").collect())
+    same: dict[bytes, bytes] = {}  # one object for each different word
+    rows = sorted(([same.setdefault(w, w) for w in plain_words(r["text"].lower().encode())], r["lang"]) for r in found)
     return fit_languages([w for w, _ in rows], [name for _, name in rows]) if rows else None
 
 
@@ -192,20 +211,26 @@ def text_language(spark: SparkSession, model: LanguageModel | None, text: Column
     def label(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, known = shared.value, {}
         weights: list[np.ndarray] = []
+        languages = np.array(model.languages if model else ["und"], object)
+        most = PASS_CELLS // max(len(languages), 4)  # words in one pass; a longer text takes several
         for column in texts:
-            names, scores = np.full(len(column), "und", object), np.zeros(len(column))
+            shares = np.zeros((len(column), len(languages)))
             waiting: list[tuple[int, list[bytes]]] = []
             size = 0
             rows = (x for part in slices([column]) for x in zip(part.to_pylist(), lower_utf8(part)))
             for i, (raw, lower) in enumerate(rows):
-                if model and raw and _LETTER.search(raw):
-                    waiting.append((i, plain_words(lower)))
-                    size += len(waiting[-1][1])
-                if waiting and (size >= PASS_WORDS or i == len(column) - 1):
-                    shares = text_languages(model, [words for _, words in waiting], known, weights)
-                    at = [i for i, _ in waiting]
-                    names[at], scores[at] = np.array(model.languages, object)[shares.argmax(1)], shares.max(1)
-                    waiting, size = [], 0
+                words = plain_words(lower) if model and raw and _LETTER.search(raw) else []
+                for start in range(0, max(len(words), 1), most):
+                    if words:
+                        waiting.append((i, words[start:start + most]))
+                        size += len(waiting[-1][1])
+                    if waiting and (size >= most or i == len(column) - 1):
+                        found = text_languages(model, [part for _, part in waiting], known, weights)
+                        np.add.at(shares, [i for i, _ in waiting], found * [[len(part)] for _, part in waiting])
+                        waiting, size = [], 0
+            total = shares.sum(1)
+            names = np.where(total > 0, languages[shares.argmax(1)], "und")
+            scores = shares.max(1) / np.where(total > 0, total, 1)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.clip(scores, 0, 1))],
                                              ["language", "score"])
 

@@ -60,6 +60,27 @@ def test_words_of_mixed_text_get_their_own_language():
     assert (chance.argmax(1) == [0] * 10 + [1] * 10 + [0] * 10).all()
 
 
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    # Invented languages of one word each; the last has only texts of over 20,000 characters.
+    names = [f"x{i:02}" for i in range(53)]
+    rows = [(100 * i + j, f"{name} " * (9_000 if name == names[-1] else 30), name)
+            for i, name in enumerate(names) for j in range(20 if i < 50 else 15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    monkeypatch.setattr(languages, "fit_languages", lambda texts, labels: list(zip(texts, labels)))
+    learned = languages.train_languages(docs)
+    assert {name for _, name in learned} == set(names)
+    assert all(set(text) == {name.encode()} for text, name in learned)
+
+
+def test_long_texts_take_several_passes(spark, monkeypatch):
+    model = languages.fit_languages([[b"aa", b"ab", b"ba"] * 5, [b"yy", b"yz", b"zy"] * 5], ["aa", "yy"], 100, steps=20)
+    docs = spark.createDataFrame([("aa ab ba " * 20 + "yy yz " * 40,), ("",), ("ab",)], "text string").coalesce(1)
+    for cells in (4_000, 100):  # the first text in one pass, and in six
+        monkeypatch.setattr(languages, "PASS_CELLS", cells)
+        found = [r[0] for r in docs.select(languages.text_language(spark, model, "text")).collect()]
+        assert [r["language"] for r in found] == ["yy", "und", "aa"] and 0.5 < found[0]["score"] < 0.65
+
+
 def test_marginals_by_enumeration():
     rng = np.random.default_rng(6)
     weights, changes = rng.normal(size=(7, 2)), rng.normal(size=(2, 2))
