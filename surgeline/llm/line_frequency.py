@@ -1,13 +1,14 @@
 """Boilerplate by the frequency of lines across documents.
 
 Lines are normalised and hashed.  A line that stands in more than
-``MAX_DOCUMENTS`` different texts of one host is boilerplate: it is removed
-from all of them but the first, so nothing is lost altogether.  Documents
-that keep too few of their words are rejected.
-
-Exact copies count as one text.  A null text has no lines; a null host is a
-host of its own.  Counting works on hashes only, so a line shared by a third
-of all documents is summed before it is shuffled.
+``MAX_DOCUMENTS`` documents of one host is boilerplate: it is removed from
+all of them but the first, so nothing is lost altogether.  Documents that
+keep too few of their words are rejected.
+
+Every copy of a text counts as a document, but its lines are compared only
+once.  A null text has no lines; a null host is a host of its own.  Counting
+works on hashes only, so a line shared by a third of all documents is summed
+before it is shuffled.
 """
 
 from __future__ import annotations
@@ -85,26 +86,33 @@ def boilerplate_lines(docs: DataFrame, host: str, max_documents: int = MAX_DOCUM
     """One row per row of ``docs``: its id, host, counts, ``removed`` line numbers and whether it is ``depleted``."""
     spark = docs.sparkSession
     texts = write_and_read(spark, docs.select("doc_id", F.col(host).alias("host"), _facts("text").alias("f"))
-                           .select("doc_id", "host", "f.*"), "lines")
-    # Everything about lines is counted once per different text of a host.
+                           .select("doc_id", "host", "f.*", F.monotonically_increasing_id().alias("row")), "lines")
+    # The lines of a host's equal texts are looked at once; ``first`` is the document that may keep them.
     different = (texts.groupBy("host", "text_hash")
-                 .agg(F.min("doc_id").alias("first"), F.first("lines").alias("lines"),
-                      F.first("line_words").alias("line_words"), F.first("n_words").alias("n_words")))
-    lines = (different.select("host", "text_hash", "first", "n_words",
-                              F.posexplode(F.arrays_zip("lines", "line_words")).alias("number", "line"))
-             .select("host", "text_hash", "first", "n_words", "number", "line.lines", "line.line_words")
-             .filter(F.col("lines").isNotNull()))
-    common = (lines.groupBy("host", "lines").agg(F.countDistinct("text_hash").alias("documents"),
-                                                 F.min(F.struct("first", "text_hash")).alias("owner"))
+                 .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
+                      F.count(F.lit(1)).alias("copies"), F.first("lines").alias("lines"),
+                      F.first("line_words").alias("line_words")))
+    common = (different.select("host", "first", "copies", F.explode(F.array_distinct("lines")).alias("line"))
+              .filter(F.col("line").isNotNull()).groupBy("host", "line")
+              .agg(F.sum("copies").alias("documents"), F.min("first").alias("owner"))
               .filter(F.col("documents") > max_documents)
-              .select(F.col("host").alias("_host"), F.col("lines").alias("_line"), "owner"))
+              .select(F.col("host").alias("_host"), F.col("line").alias("_line"), F.col("owner.row").alias("owner")))
+    lines = (different.select("host", "text_hash", F.col("first.row").alias("first"),
+                              F.posexplode(F.arrays_zip("lines", "line_words")).alias("number", "line"))
+             .select("host", "text_hash", "first", "number", "line.lines", "line.line_words"))
+    foreign = F.col("owner") != F.col("first")
     gone = (lines.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("lines") == F.col("_line")))
-            .filter(F.col("text_hash") != F.col("owner.text_hash"))
-            .groupBy(F.col("host").alias("_host"), F.col("text_hash").alias("_text"))
-            .agg(F.sort_array(F.collect_list("number")).alias("removed"), F.sum("line_words").alias("lost")))
+            .groupBy(F.col("host").alias("_host"), F.col("text_hash").alias("_text"), "first")
+            .agg(F.struct(F.sort_array(F.collect_list("number")).alias("removed"),
+                          F.sum("line_words").alias("lost")).alias("of_copies"),
+                 F.struct(F.sort_array(F.collect_list(F.when(foreign, F.col("number")))).alias("removed"),
+                          F.sum(F.when(foreign, F.col("line_words"))).alias("lost")).alias("of_first")))
     return (texts.join(gone, F.col("host").eqNullSafe(F.col("_host")) & (F.col("text_hash") == F.col("_text")), "left")
-            .select("doc_id", "host", *_COUNTS, F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
-                    (F.col("n_words") - F.coalesce("lost", F.lit(0)) < least_share * F.col("n_words")).alias("depleted")))
+            .withColumn("gone", F.when(F.col("row") == F.col("first"), F.col("of_first")).otherwise(F.col("of_copies")))
+            .select("doc_id", "host", *_COUNTS,
+                    F.coalesce("gone.removed", F.array().cast("array<int>")).alias("removed"),
+                    (F.col("n_words") - F.coalesce("gone.lost", F.lit(0)) < least_share * F.col("n_words"))
+                    .alias("depleted")))
 
 
 def without_lines(text: Column | str, removed: Column | str) -> Column:
