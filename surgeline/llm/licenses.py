@@ -6,8 +6,10 @@ It compiles to an automaton over words that accepts a passage only if all
 mandatory words are there, in order and exactly.  The automaton runs only on
 texts that hold the template's longest run of mandatory words.
 
-A text that quotes a whole notice scores 1, one that only names a licence
-0.5, any other 0.  Null and empty texts have no words and no labels.
+A text that quotes a whole notice scores 1, any other 0, or 0.5 if it names a
+licence or opens like one.  Several licences share their opening sentence, so
+that alone does not tell which it is.  Null and empty texts have no words and
+no labels.
 """
 
 from __future__ import annotations
@@ -25,19 +27,61 @@ from surgeline.llm.texts import plain_words, read_corpus, slices, utf8
 #: Names of licences, and the label each stands for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Wording of common notices and grants.
+#: End of the labels of opening sentences.
+OPENING = "-opening"
+
+_MIT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
+        "associated documentation files [{name:4}] to deal in [{name:3}] software without restriction")
+_ISC = ("permission to use copy modify and or distribute this software for any purpose with or without fee "
+        "is hereby granted")
+_ISC_DISCLAIMER = (
+    " the software is provided as is and {author:12} disclaims all warranties with regard to this software including "
+    "all implied warranties of merchantability and fitness in no event shall {author:12} be liable for any special "
+    "direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+    "whether in an action of contract negligence or other tortious action arising out of or in connection with the use "
+    "or performance of this software")
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted "
+        "provided that the following conditions are met")
+_BSD_CONDITIONS = (
+    " [{number:1}] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer [{number:1}] redistributions in binary form must reproduce the above copyright notice this "
+    "list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+    "distribution")
+_BSD_NAMES = (
+    " [{number:1}] neither the name of {holder:12} nor the names of {contributors:3} may be used to endorse or promote "
+    "products derived from this software without specific prior written permission")
+_BSD_DISCLAIMER = (
+    " this software is provided by {holder:12} as is and any express or implied warranties including but not limited to "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+    "{holder:12} be liable for any direct indirect incidental special exemplary or consequential damages including but "
+    "not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence or "
+    "otherwise arising in any way out of the use of this software even if advised of the possibility of such damage")
+
+#: Wording of common notices, of short licences and of their opening sentences.
 TEMPLATES = {
     "apache-notice": "licensed under the [terms of the] apache license [version {version:3}]",
     "gpl-notice": "licensed under the [terms of the] gnu [{variant:1}] general public license [version {version:2}]",
     "gpl-grant": "you can redistribute it and or modify it under the terms of the gnu [{variant:1}] general public "
                  "license as published by the free software foundation",
     "mit-notice": "[{verb:1}] under the [terms of the] mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files [{name:4}] to deal in [{name:3}] software without restriction",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee "
-                 "is hereby granted",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met",
+    "mit-text": _MIT + " including without limitation the rights to use copy modify merge publish distribute sublicense "
+                "and or sell copies of the software and to permit persons to whom the software is furnished to do so "
+                "subject to the following conditions the above copyright notice and this permission notice [including "
+                "the next paragraph] shall be included in all copies or substantial portions of the software the "
+                "software is provided as is without warranty of any kind express or implied including but not limited "
+                "to the warranties of merchantability fitness for a particular purpose and noninfringement in no event "
+                "shall {holder:12} be liable for any claim damages or other liability whether in an action of contract "
+                "tort or otherwise arising from out of or in connection with the software or the use or other dealings "
+                "in the software",
+    "mit-opening": _MIT,
+    "isc-text": _ISC.replace("and or", "and [or]") + " provided that the above copyright notice and this permission "
+                "notice appear in all copies" + _ISC_DISCLAIMER,
+    "0bsd-text": _ISC + _ISC_DISCLAIMER,
+    "isc-opening": _ISC,
+    "bsd-2-text": _BSD + _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "bsd-3-text": _BSD + _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-opening": _BSD,
     "cc-notice": "licensed under [a] [the] [creative commons] cc by [{terms:2}] {version:2}",
     "cc-long-notice": "licensed under [a] [the] creative commons attribution [{terms:4}] {version:2} [international] "
                       "license",
@@ -136,12 +180,17 @@ def scan_text(text: bytes, automata: list[Automaton]) -> dict:
     named = {phrase: _places(joined, f" {phrase} ".encode()) for phrase in PHRASES} if b" license " in joined else {}
     places = [i for found in named.values() for i in found]
     base = sorted({PHRASES[phrase] for phrase, found in named.items() if found})
+    if b"\xe2\x80" in joined:  # typographic quotes are no part of a word
+        joined = joined.replace(b"\xe2\x80\x9c", b"").replace(b"\xe2\x80\x9d", b"")
+        words = joined[1:-1].split(b" ")
     notices = [{"label": a.label, "first_word": i, "last_word": j}
                for a in automata if a.anchor in joined for i, j in a.find(words)]
+    whole = {n["first_word"] for n in notices if not n["label"].endswith(OPENING)}
+    notices = [n for n in notices if not n["label"].endswith(OPENING) or n["first_word"] not in whole]
     return {"n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
             "last_word": max(places, default=None), "base_labels": base,
             "labels": sorted({*base, *(n["label"] for n in notices)}), "notices": notices,
-            "score": 1.0 if notices else 0.5 if base else 0.0}
+            "score": 1.0 if whole else 0.5 if base or notices else 0.0}
 
 
 def license_scan(text: Column | str, templates: dict[str, str] | None = None) -> Column:
