@@ -1,9 +1,9 @@
 """Boilerplate by the frequency of lines across documents.
 
 Lines are normalised and hashed.  A line that stands in more than
-``MAX_DOCUMENTS`` documents of one host is boilerplate: it is removed from
-all of them but the first, so nothing is lost altogether.  Documents that
-keep too few of their words are rejected.
+``HOST_SHARE`` of a host's documents, and in more than ``FEW_DOCUMENTS``, is
+boilerplate: it is removed from all of them but the first, so nothing is lost
+altogether.  Documents that keep too few of their words are rejected.
 
 Every copy of a text counts as a document, but its lines are compared only
 once.  A null text has no lines; a null host is a host of its own.  Counting
@@ -25,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from surgeline.llm.texts import WHITE_SPACE, read_corpus, slices, utf8
 from surgeline.plans.io import write_and_read
 
-MAX_DOCUMENTS = 50
+HOST_SHARE = 0.1
+FEW_DOCUMENTS = 5
 LEAST_SHARE = 0.3
 WINDOW = 8
 
@@ -81,8 +82,8 @@ def _facts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([line_facts(t or b"") for t in utf8(part)], _FACTS)
 
 
-def boilerplate_lines(docs: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS,
-                      least_share: float = LEAST_SHARE) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host: str, host_share: float = HOST_SHARE,
+                      few_documents: int = FEW_DOCUMENTS, least_share: float = LEAST_SHARE) -> DataFrame:
     """One row per row of ``docs``: its id, host, counts, ``removed`` line numbers and whether it is ``depleted``."""
     spark = docs.sparkSession
     texts = write_and_read(spark, docs.select("doc_id", F.col(host).alias("host"), _facts("text").alias("f"))
@@ -92,11 +93,14 @@ def boilerplate_lines(docs: DataFrame, host: str, max_documents: int = MAX_DOCUM
                  .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
                       F.count(F.lit(1)).alias("copies"), F.first("lines").alias("lines"),
                       F.first("line_words").alias("line_words")))
+    hosts = texts.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("of_host"))
     common = (different.select("host", "first", "copies", F.explode(F.array_distinct("lines")).alias("line"))
               .filter(F.col("line").isNotNull()).groupBy("host", "line")
               .agg(F.sum("copies").alias("documents"), F.min("first").alias("owner"))
-              .filter(F.col("documents") > max_documents)
-              .select(F.col("host").alias("_host"), F.col("line").alias("_line"), F.col("owner.row").alias("owner")))
+              .filter(F.col("documents") > few_documents)
+              .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
+              .filter(F.col("documents") > host_share * F.col("of_host"))
+              .select("_host", F.col("line").alias("_line"), F.col("owner.row").alias("owner")))
     lines = (different.select("host", "text_hash", F.col("first.row").alias("first"),
                               F.posexplode(F.arrays_zip("lines", "line_words")).alias("number", "line"))
              .select("host", "text_hash", "first", "number", "line.lines", "line.line_words"))

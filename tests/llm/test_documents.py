@@ -148,7 +148,7 @@ def test_common_lines_are_removed_from_all_but_the_first_text(spark):
     rows = [(i, f"Shared  Banner\nOwn line number {i} of this text", "a") for i in range(6)]
     rows += [(6, "shared banner", "a"), (7, "shared banner", "b"), (8, None, None), (9, rows[0][1], "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, host string")
-    found = line_frequency.boilerplate_lines(docs, "host", max_documents=5, least_share=0.3)
+    found = line_frequency.boilerplate_lines(docs, "host", few_documents=5, least_share=0.3)
     got = {r["doc_id"]: (r["removed"], r["depleted"]) for r in found.collect()}
     assert got[0] == got[7] == got[8] == ([], False)
     assert got[6] == ([0], True) and all(got[i] == ([0], False) for i in (1, 2, 3, 4, 5, 9))
@@ -159,14 +159,20 @@ def test_common_lines_are_removed_from_all_but_the_first_text(spark):
 def test_all_copies_of_a_page_count_and_one_keeps_its_lines(spark):
     page = "This page is gone\nGo back"
     rows = [(i % 7, page, "a") for i in range(20)] + [(None, page, "a"), (50, "Go back\nto the roots of it all", "a")]
-    found = line_frequency.boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, host string"), "host")
-    assert found.filter("size(removed) > 0").count() == 0
     found = line_frequency.boilerplate_lines(
         spark.createDataFrame(rows * 3, "doc_id long, text string, host string"), "host").collect()
     assert Counter((tuple(r["removed"]), r["depleted"]) for r in found) == {
         ((), False): 1, ((0, 1), True): 62, ((0,), False): 3}
 
 
+def test_common_lines_do_not_depend_on_the_size_of_the_host(spark):
+    for size in (50, 2_000):  # a fifth of the documents hold a banner, one in 25 a short line
+        rows = [(i, f"Own line {i}" + "\nBanner" * (i % 5 == 0) + "\nles." * (i % 25 == 1), "a") for i in range(size)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, host string")
+        found = line_frequency.boilerplate_lines(docs, "host").filter("size(removed) > 0").collect()
+        assert sorted(r["doc_id"] for r in found) == list(range(5, size, 5))
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=40))
 def test_repeated_words_by_brute_force(words):
