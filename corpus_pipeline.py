@@ -7,6 +7,7 @@ Each stage takes (spark, docs, base_dir) and returns what is left of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgeline.llm.benchmarks import decontaminate
 from surgeline.llm.packing import pack_documents
@@ -29,9 +30,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of near-duplicates the document with the smallest id stays, once.  Documents without an id go."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of near-duplicates the document with the smallest id stays, or any one if none has an id.
+
+    Documents are told apart by a key of their own, so missing and repeated ids do no harm.
+    """
+    docs = write_and_read(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = near_duplicates(docs.select(key.alias("doc_id"), "text")).filter("doc_id = component_id").select("doc_id._row")
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -120,6 +120,15 @@ def test_odd_texts_and_missing_labels(spark):
     assert {r[0]["language"] for r in found.collect()} == {"und"}
 
 
+def test_missing_and_repeated_ids_lose_no_document(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (9, texts[4]),
+            (8, texts[4]), (8, texts[4]), (None, texts[4])]
+    left = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=lambda r: r[1]) == [
+        (None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (8, texts[4])]
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     left = docs.withColumn("score", F.lit("clash"))
