@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -67,22 +68,31 @@ class EliasFano:
         bits = bits[a % 8:a % 8 + b - a].reshape(last - first, self.low_bits).astype(np.uint64)
         return (bits << np.arange(self.low_bits, dtype=np.uint64)).sum(1, dtype=np.uint64)
 
-    def select(self, i: int) -> int:
-        """The ``i``-th number, from the nearest sample on."""
-        if not 0 <= i < self.size:
-            raise IndexError(i)
+    def _one(self, i: int) -> int:
+        """Place of the ``i``-th set bit among the high bits, from the nearest sample on."""
         at, skip = int(self.samples[i // SAMPLE]), i % SAMPLE
         start, width = at // 8, SAMPLE
         while True:  # a gap may be wide
             bits = np.unpackbits(np.frombuffer(self.high[start:start + width], np.uint8), bitorder="little")
             ones = np.flatnonzero(bits[at % 8:])
             if len(ones) > skip:
-                return ((at + int(ones[skip]) - i) << self.low_bits) + int(self._low(i, i + 1)[0])
+                return at + int(ones[skip])
             width *= 4
 
-    def decode(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
-        return ((ones - np.arange(self.size)).astype(np.uint64) << np.uint64(self.low_bits)) + self._low(0, self.size)
+    def select(self, i: int) -> int:
+        """The ``i``-th number."""
+        if not 0 <= i < self.size:
+            raise IndexError(i)
+        return ((self._one(i) - i) << self.low_bits) + int(self._low(i, i + 1)[0])
+
+    def decode(self, first: int, last: int) -> np.ndarray:
+        """The numbers from ``first`` up to ``last``; no others are read."""
+        if first >= last:
+            return np.empty(0, np.uint64)
+        a, b = self._one(first), self._one(last - 1) + 1
+        bits = np.unpackbits(np.frombuffer(self.high[a // 8:-(-b // 8)], np.uint8), bitorder="little")
+        gaps = np.flatnonzero(bits[a % 8:a % 8 + b - a]) + a - np.arange(first, last)
+        return (gaps.astype(np.uint64) << np.uint64(self.low_bits)) + self._low(first, last)
 
     def dump(self) -> tuple[dict[str, int], bytes]:
         """Sizes for the footer, and the code itself."""
@@ -123,7 +133,7 @@ def write_file(uri: str, rows: Iterator[tuple[int | None, bytes]], id_bytes: int
 
 
 class TokenFile:
-    """One file open for reading: ``len``, ``span(i)``, ``ids(i, j)`` and ``names()``."""
+    """One file open for reading: ``len``, ``span(i)``, ``ids(i, j)`` and ``names(i, j)``."""
 
     def __init__(self, uri: str):
         store, path = _store(uri)
@@ -153,9 +163,11 @@ class TokenFile:
         width = self.footer["id_bytes"]
         return np.frombuffer(self._file.read_at((end - start) * width, start * width), f"<u{width}").astype("<u4")
 
-    def names(self) -> list[int | None]:
-        named = (self._names.decode() + np.uint64(self.footer["base"] % 2**64)).view(np.int64)
-        return [None] * self.footer["unnamed"] + named.tolist()
+    def names(self, first: int, last: int) -> list[int | None]:
+        """Ids of the documents from ``first`` up to ``last``."""
+        unnamed = self.footer["unnamed"]
+        named = self._names.decode(max(first - unnamed, 0), max(last - unnamed, 0)) + np.uint64(self.footer["base"] % 2**64)
+        return [None] * (min(last, unnamed) - first) + named.view(np.int64).tolist()
 
     def close(self) -> None:
         self._file.close()
@@ -196,12 +208,13 @@ def read_token_files(spark: SparkSession, files: list[tuple[str, int]], block: i
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, before in ((r["uri"], r["before"]) for batch in batches for r in batch.to_pylist()):
             source = TokenFile(uri)
-            edges, names = np.concatenate(([0], source.ends.decode().astype(np.int64))), source.names()
             i = 0
-            while i < len(names):  # a block of whole documents at a time
-                j = max(i + 1, int(np.searchsorted(edges, edges[i] + block, "right")) - 1)
-                data, spans = source.ids(int(edges[i]), int(edges[j])).tobytes(), (4 * (edges[i:j + 1] - edges[i])).tolist()
-                yield pa.record_batch([pa.array(names[i:j], pa.int64()), pa.array(edges[i:j] + before),
+            while i < len(source):  # a block of whole documents at a time
+                start = source.span(i)[0]
+                j = max(i + 1, bisect_right(range(len(source)), start + block, i, key=source.ends.select))
+                edges = np.concatenate(([start], source.ends.decode(i, j).astype(np.int64)))
+                data, spans = source.ids(start, int(edges[-1])).tobytes(), (4 * (edges - start)).tolist()
+                yield pa.record_batch([pa.array(source.names(i, j), pa.int64()), pa.array(edges[:-1] + before),
                                        pa.array([data[a:b] for a, b in zip(spans, spans[1:])], pa.binary())],
                                       ["doc_id", "start", "ids"])
                 i = j

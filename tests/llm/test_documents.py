@@ -102,10 +102,12 @@ def test_encoder_equals_the_tokenizer(name):
 def test_elias_fano_finds_every_number(values):
     values = sorted(values)
     code = token_files.EliasFano.encode(np.array(values, np.uint64))
-    assert code.decode().tolist() == values
+    assert code.decode(0, len(values)).tolist() == values
+    third = len(values) // 3
+    assert code.decode(third, 2 * third).tolist() == values[third:2 * third]
     assert [code.select(i) for i in range(0, len(values), 7)] == values[::7]
     sizes, data = code.dump()
-    assert token_files.EliasFano.load(sizes, data).decode().tolist() == values
+    assert token_files.EliasFano.load(sizes, data).decode(0, len(values)).tolist() == values
 
 
 def test_token_files_give_the_texts_back(spark, tmp_path):
@@ -116,6 +118,8 @@ def test_token_files_give_the_texts_back(spark, tmp_path):
     assert Counter((r["doc_id"], bytes(r["ids"])) for r in rows) == expected
     assert [r["start"] for r in rows] == np.cumsum([0] + [len(r["ids"]) // 4 for r in rows])[:-1].tolist()
     assert [r["doc_id"] for r in rows] == [None, 1, 2, 3, 4, 5, 6, 6]
+    for block in (1, 12):
+        assert sorted(token_files.read_token_files(spark, files, block).collect(), key=lambda r: r["start"]) == rows
     empty = token_files.write_token_files(odd_docs(spark).limit(0), f"file://{tmp_path}/none", path, 1)
     assert token_files.read_token_files(spark, empty).count() == 0
 
