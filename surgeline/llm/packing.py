@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgeline.llm.texts import read_corpus, slices
-from surgeline.llm.tokens import TextEncoder, tokenizer_file
+from surgeline.llm.tokens import shared_encoder, tokenizer_file
 from surgeline.plans.io import write_and_read
 
 CAPACITY = 2048
-#: A length is numbered in so many tasks, as it may be that of most documents.
-SHARES = 64
+#: Pieces of one length are numbered in shares of about so many, as it may be the length of most pieces.
+SHARE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -123,13 +123,14 @@ def pack_pieces(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) ->
     """
     spark = pieces.sparkSession
     share, number = "_share", "_number"
-    pieces = write_and_read(spark, pieces.withColumn(share, F.pmod(F.xxhash64(*key), F.lit(SHARES)).cast("int")), "pieces")
+    pieces = write_and_read(spark, pieces, "pieces")
+    shares = 1 + pieces.count() // SHARE_ROWS
+    pieces = pieces.withColumn(share, F.pmod(F.xxhash64(*key), F.lit(shares)))
     counts = pieces.groupBy("length", share).count()
     plan = plan_bins({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()},
                      capacity)
     places = spark.sparkContext.broadcast(_places(plan))
     before = Window.partitionBy("length").orderBy(share).rowsBetween(Window.unboundedPreceding, -1)
-    # At most capacity * SHARES rows.
     first = counts.select("length", share, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
     numbered = pieces.withColumn(number, F.row_number().over(Window.partitionBy("length", share).orderBy(*key)) - 1)
 
@@ -141,7 +142,7 @@ def pack_pieces(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) ->
         return pa.StructArray.from_arrays([pa.array(sequence + (n - start) // copies),
                                            pa.array(offset + (n - start) % copies * length)], ["sequence_id", "offset"])
 
-    return (numbered.join(F.broadcast(first), ["length", share])
+    return (numbered.join(first, ["length", share])
             .withColumn("_place", place(F.col("length"), F.col(number) + F.col("_first")))
             .select(*[c for c in pieces.columns if c != share], "_place.sequence_id", "_place.offset"))
 
@@ -157,10 +158,10 @@ def token_pieces(text: Column | str, tokenizer: str, end_id: int, capacity: int
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(tokenizer)
-        for part in slices(texts):
+        encoder = shared_encoder(tokenizer)
+        for part in slices(texts, 2000, 8_000_000):
             rows = []
-            for ids in (ids + end for ids in encoder.encode_all(part.to_pylist())):
+            for ids in (ids + end for ids in encoder.encode_array(part).to_pylist()):
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows.append([(i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))])

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.llm.texts import read_corpus, slices
-from surgeline.llm.tokens import TextEncoder, tokenizer_file
+from surgeline.llm.tokens import shared_encoder, tokenizer_file
 from surgeline.session import run_dir
 
 MAGIC = b"EFTOKEN1"
@@ -183,11 +183,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
 
         def rows() -> Iterator[tuple[int | None, bytes]]:
-            for part in slices(batches):
-                for name, ids in zip(part["doc_id"].to_pylist(), encoder.encode_all(part["text"].to_pylist())):
+            for part in slices(batches, 2000, 8_000_000):
+                for name, ids in zip(part["doc_id"].to_pylist(), encoder.encode_array(part["text"]).to_pylist()):
                     yield name, ids + end
 
         number = TaskContext.get().partitionId()
