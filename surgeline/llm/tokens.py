@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 MAX_WORDS = 800_000
 
 _SAFE_CUT = re.compile(r" (?=\S)")
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"  # without the capital I with a dot, which becomes two characters
-_SIMPLE = re.compile(rf"({_LETTERS})([.,;:!?]?)(?:\n({_LETTERS})([.,;:!?]?))?")
+LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"  # without the capital I with a dot, which becomes two characters
+_SIMPLE = re.compile(rf"({LETTERS})([.,;:!?]?)(?:\n({LETTERS})([.,;:!?]?))?")
 
 
 class _Letters(dict):
@@ -90,11 +90,16 @@ class _Words(dict):
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str, max_words: int = MAX_WORDS):
+    def __init__(self, path: str, max_words: int = MAX_WORDS, special: bool = True):
+        """With ``special=False`` the names of special tokens in a text are ordinary text."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = not special
         self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._after_space = _Words(self._tokenizer, max_words).__getitem__
+        self.after_space = _Words(self._tokenizer, max_words).__getitem__
+
+    def vocabulary(self) -> dict[str, int]:
+        return self._tokenizer.get_vocab()
 
     def _heads(self, heads: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(heads, add_special_tokens=False)
@@ -115,14 +120,14 @@ class TextEncoder:
         blank[edges[:-1]] = False
         heads = self._heads([distinct[i] for i in places[edges[:-1]].tolist()])
         places[edges[:-1]] = np.arange(len(distinct), len(distinct) + len(heads))
-        ids = pa.array([*map(self._after_space, distinct), *heads], pa.binary()).take(pa.array(places))
+        ids = pa.array([*map(self.after_space, distinct), *heads], pa.binary()).take(pa.array(places))
         _, ends, data = ids.buffers()
         ends = np.frombuffer(ends, np.int32)[:len(ids) + 1]
         joined = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends[edges]), data])
         unsafe = np.add.reduceat(blank, edges[:-1], dtype=np.int64) > 0 if len(texts) else blank
         if unsafe.any():
             again = [_SAFE_CUT.split(t) for t in texts.filter(pa.array(unsafe)).to_pylist()]
-            rest = [head + b"".join(map(self._after_space, w[1:])) for head, w in zip(self._heads([w[0] for w in again]), again)]
+            rest = [head + b"".join(map(self.after_space, w[1:])) for head, w in zip(self._heads([w[0] for w in again]), again)]
             joined = pc.replace_with_mask(joined, pa.array(unsafe), pa.array(rest, pa.binary()))
         return joined
 
