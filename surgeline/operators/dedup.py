@@ -3,24 +3,29 @@
 Rule: within one key, taken in arrival order, a row is a duplicate when the
 last *accepted* row of the key has a time greater than its own time minus
 the period; refused rows never extend the period.  This is a sequential fold,
-so ``lag`` or ``dropDuplicates`` give wrong answers.  It is computed in one
-pass over rows partitioned by key and sorted by arrival:
+so ``lag`` or ``dropDuplicates`` give wrong answers.
 
-1. Window functions give each row the largest earlier time of its key
-   (``prev``).  A row at least one period past ``prev`` is accepted whatever
-   came before, and starts a *segment*.  An accepted row is always later
-   than every earlier row of its key, so a row not past ``prev`` is refused.
+Most rows are decided by expressions over their key's rows:
+
+1. A row at least one period past the largest earlier time of its key is
+   accepted whatever came before, and starts a *segment*.  An accepted row is
+   always later than every earlier row of its key, so a row that is not later
+   is refused.
 2. While the running maximum stays within one period of the segment's first
-   row, every later row of the segment is refused.  Most keys end here.
-3. Past that point (a key repeated densely for longer than a period) the
-   accepted rows form a chain: the first row whose running maximum reaches
-   the previous accepted time plus the period.  A ``mapInPandas`` step walks
-   that chain with a vectorised binary search, carrying the chain across
-   Arrow batches, so the Python work is linear and touches only those rows.
+   row, every later row of the segment is refused.
+
+What is left are new maxima of keys repeated densely for longer than a
+period.  These few are walked through in order.
+
+*Hot* keys have too many rows for one task.  They are folded in ranges of
+arrival: each range is summed up as a table from the time that ends the quiet
+period to the time last accepted in the range, the tables of a key are
+chained, and then each range knows what was accepted before it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,61 +36,125 @@ from pyspark.sql import types as T
 
 from surgeline import config
 
+#: Hot keys are found in one of so many rows; which keys are found never changes the result.
+SAMPLE = 64
+#: A key with more than this share of the rows is hot.
+HOT_SHARE = 1 / 500
+#: Rows of a range of arrival, over all keys.
+RANGE_ROWS = 2_000_000
+#: Stands for "nothing accepted yet".
+_NEVER = -(1 << 62)
+
+
+def range_table(times: np.ndarray, period_ms: int) -> tuple[np.ndarray, np.ndarray]:
+    """(ends, last): if the quiet period before these rows ends by ``ends[i]``, ``last[i]`` is accepted last.
+
+    The smallest such ``i`` counts; past all ``ends`` no row is accepted.
+    """
+    peaks = np.unique(np.maximum.accumulate(times))  # only a new maximum can be accepted
+    following = np.searchsorted(peaks, peaks + period_ms)
+    following = np.where(following == len(peaks), np.arange(len(peaks)), following)
+    while (further := following[following]).tolist() != following.tolist():
+        following = further
+    last = peaks[following]
+    keep = np.append(last[1:] != last[:-1], True)
+    return peaks[keep], last[keep]
+
+
+def accepted_rows(times: np.ndarray, last: int, period_ms: int) -> np.ndarray:
+    """Which of the rows are accepted, if the one before them was accepted at ``last``."""
+    running, accepted = np.maximum.accumulate(times), np.zeros(len(times), bool)
+    while (i := int(np.searchsorted(running, last + period_ms))) < len(times):
+        accepted[i], last = True, int(times[i])
+    return accepted
+
+
+def _with_duplicate(schema: T.StructType, without: str) -> T.StructType:
+    return T.StructType([f for f in schema if f.name != without] + [T.StructField("duplicate", T.BooleanType())])
 
-def _decide(keys: list[str], time_col: str, period_ms: int):
-    group_cols = keys + ["_seg_first"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key, carry_last = None, None
+def walk_in_order(rows: DataFrame, keys: Sequence[str], order_col: str, time_col: str, period_ms: int) -> DataFrame:
+    """``rows`` with ``duplicate``; those of a segment share the time ``_last`` accepted before them."""
+    schema = _with_duplicate(rows.schema, "_last")
+    segment = [*keys, "_last"]
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, last = None, 0
         for pdf in batches:
-            duplicate = ~pdf["_reset"].to_numpy(dtype=bool)
-            chained = pdf["_chain"].to_numpy(dtype=bool)
-            if chained.any():
-                rows = pdf.loc[chained]
-                for key, grp in rows.groupby(group_cols, sort=False, dropna=False):
-                    times = grp[time_col].to_numpy(dtype=np.int64)
-                    running = np.maximum.accumulate(times)
-                    accepted = np.zeros(len(times), dtype=bool)
-                    if key == carry_key:
-                        i = int(np.searchsorted(running, carry_last + period_ms, side="left"))
-                    else:
-                        i, carry_last = 0, None
-                    while i < len(times):
-                        accepted[i] = True
-                        carry_last = int(times[i])
-                        i = int(np.searchsorted(running, times[i] + period_ms, side="left"))
-                    carry_key = key
-                    duplicate[grp.index.to_numpy() - pdf.index[0]] = ~accepted
-            yield pdf.drop(columns=["_reset", "_chain", "_seg_first"]).assign(duplicate=duplicate)
-    return run
-
-
-def dedupe_in_order(rows: DataFrame, keys: Sequence[str], order_col: str = "seq",
-                    time_col: str = "ts_ms", period_ms: int = config.DEDUP_MS) -> DataFrame:
+            duplicate = []
+            for key, t in zip(zip(*(pdf[c] for c in segment)), pdf[time_col]):
+                if key != current:
+                    current, last = key, key[-1]
+                duplicate.append(t < last + period_ms)
+                last = last if duplicate[-1] else t
+            yield pdf[schema.names[:-1]].assign(duplicate=duplicate)
+
+    return rows.repartition(*keys).sortWithinPartitions(*segment, order_col).mapInPandas(walk, schema)
+
+
+def fold_in_ranges(rows: DataFrame, keys: Sequence[str], order_col: str, time_col: str, period_ms: int) -> DataFrame:
+    """``rows`` with ``duplicate``, each key folded in parallel over its ranges of arrival (``_range``)."""
+    schema = _with_duplicate(rows.schema, "_range")
+    key = [*keys, "_range"]
+    longs = T.ArrayType(T.LongType())
+
+    def sum_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        ends, last = range_table(pdf.sort_values(order_col)[time_col].to_numpy(np.int64), period_ms)
+        return pdf[key].head(1).assign(ends=[ends], exits=[last])
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, before, last = pdf.sort_values("_range"), [], _NEVER
+        for ends, exits in zip(pdf["ends"], pdf["exits"]):
+            before.append(last)
+            i = int(np.searchsorted(ends, last + period_ms))
+            last = int(exits[i]) if i < len(ends) else last
+        return pdf[key].assign(before=before)
+
+    def decide(pdf: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order_col)
+        accepted = accepted_rows(pdf[time_col].to_numpy(np.int64), int(known["before"].iloc[0]), period_ms)
+        return pdf[schema.names[:-1]].assign(duplicate=~accepted)
+
+    fields = [rows.schema[c] for c in key]
+    ranges = rows.groupBy(*key)
+    tables = ranges.applyInPandas(sum_up, T.StructType([*fields, T.StructField("ends", longs), T.StructField("exits", longs)]))
+    before = tables.groupBy(*keys).applyInPandas(chain, T.StructType([*fields, T.StructField("before", T.LongType())]))
+    return ranges.cogroup(before.groupBy(*key)).applyInPandas(decide, schema)
+
+
+def dedupe_in_order(rows: DataFrame, keys: Sequence[str], order_col: str = "seq", time_col: str = "ts_ms",
+                    period_ms: int = config.DEDUP_MS, sample: int = SAMPLE, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add ``duplicate`` to ``rows`` by the quiet-period rule per ``keys``.
 
-    Rows repeating an ``order_col`` value must be whole-row copies; they are
-    removed after the shuffle by key, where copies meet, so no separate
-    shuffle is spent on them.
+    Rows repeating an ``order_col`` value must be whole-row copies; they count once.
     """
     keys = list(keys)
+    fingerprint = F.xxhash64(*keys)
+    found = (rows.filter(F.pmod(F.xxhash64(order_col), F.lit(sample)) == 0)
+             .select(fingerprint.alias("key"), F.col(order_col).alias("at")).rollup("key")
+             .agg(F.grouping("key").alias("all"), F.count(F.lit(1)).alias("n"), F.min("at").alias("first"),
+                  F.max("at").alias("last"))
+             .orderBy(F.desc("all"), F.desc("n")).limit(1 + math.ceil(1 / HOT_SHARE)).collect())
+    n, first, last = (found[0]["n"], found[0]["first"], found[0]["last"]) if found else (0, 0, 0)
+    hot = [r["key"] for r in found[1:] if r["n"] > max(n * HOT_SHARE, 10)]
+    ranges = max(8, n * sample // range_rows)
+    step = max(((last or 0) - (first or 0)) // ranges, 1)
+    in_range = F.least(F.greatest(F.floor((F.col(order_col) - (first or 0)) / step), F.lit(0)), F.lit(ranges - 1))
+
     by_key = Window.partitionBy(*keys).orderBy(order_col)
-    t = F.col(time_col)
-    prev = F.max(t).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
-    reset = F.col("_prev").isNull() | (t >= F.col("_prev") + period_ms)
-    first = F.last(F.when(F.col("_reset"), t), ignorenulls=True).over(
-        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = F.greatest(F.col("_prev"), t)
+    t, so_far = F.col(time_col), by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = rows.filter(~fingerprint.isin(hot)) if hot else rows
     marked = (
-        rows.repartition(*keys)
-        .distinct()
-        .withColumn("_prev", prev)
-        .withColumn("_reset", reset)
-        .withColumn("_seg_first", first)
-        .withColumn("_chain", ~F.col("_reset") & (t > F.col("_prev"))
-                    & (running >= F.col("_seg_first") + period_ms))
-        .drop("_prev")
-        .sortWithinPartitions(*keys, order_col)
+        plain.repartition(*keys).distinct()
+        .withColumn("_prev", F.max(t).over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("duplicate", F.col("_prev").isNotNull() & (t < F.col("_prev") + period_ms))
+        .withColumn("_last", F.last(F.when(~F.col("duplicate"), t), ignorenulls=True).over(so_far))
     )
-    schema = T.StructType([rows.schema[c] for c in rows.columns] + [T.StructField("duplicate", T.BooleanType())])
-    return marked.mapInPandas(_decide(keys, time_col, period_ms), schema)
+    open_row = F.col("duplicate") & (t > F.col("_prev")) & (t >= F.col("_last") + period_ms)
+    order = (keys, order_col, time_col, period_ms)
+    out = (marked.filter(~open_row).select(*rows.columns, "duplicate")
+           .unionByName(walk_in_order(marked.filter(open_row).select(*rows.columns, "_last"), *order)))
+    if hot:
+        ranged = rows.filter(fingerprint.isin(hot)).distinct().withColumn("_range", in_range)
+        out = out.unionByName(fold_in_ranges(ranged, *order))
+    return out

@@ -2,6 +2,7 @@
 
 import random
 
+from pyspark.sql import functions as F
 
 from surgeline.operators.dedup import dedupe_in_order
 from surgeline.plans import ingest
@@ -99,3 +100,31 @@ def test_chain_carries_across_arrow_batches(spark):
         assert _run(spark, rows) == fold(rows)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def test_a_hot_key_is_split_and_equals_the_fold(spark):
+    rng = random.Random(5)
+    rows, ts = [], 0
+    for seq in range(8000):
+        ts += rng.randint(0, 9_000)
+        late = rng.choice([0] * 9 + [rng.randint(1, 1_500_000)])
+        rows.append((seq, "hot" if seq % 10 else f"k{seq % 70}", ts - late))
+    frame = spark.createDataFrame(rows + rows[:500], "seq long, k string, ts_ms long")
+    changed = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        got = dedupe_in_order(frame, ["k"], sample=1, range_rows=200).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert len(got) == len(rows) and {r["seq"]: r["duplicate"] for r in got} == fold(rows)
+    assert len({r["part"] for r in got if r["k"] == "hot"}) >= 8
+
+
+def test_only_open_rows_reach_python(spark):
+    rows = [(i, f"k{i % 50}", i * 1000) for i in range(500)]
+    plan = dedupe_in_order(spark.createDataFrame(rows, "seq long, k string, ts_ms long"), ["k"])
+    decided, walked = plan._jdf.queryExecution().optimizedPlan().toString().split("MapInPandas")
+    assert "Filter" in walked and "Python" not in decided and "InPandas" not in decided
