@@ -31,7 +31,7 @@ checkpoints, which resumes it where it stopped.
 
 from __future__ import annotations
 
-import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +50,9 @@ from surgeline.operators import trends as tr
 from surgeline.plans.io import read_existing
 from surgeline.session import run_dir
 from surgeline.sources.requests import parse_post_requests
-from surgeline.sources.tables import read_table, table_path
+from surgeline.sources.tables import read_table
 from surgeline.streaming import state as st
+from surgeline.streaming.relay import read_store, table_store
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -63,13 +64,9 @@ def read_log_stream(spark: SparkSession, base_dir: str, name: str, schema,
     A table stored as a folder is streamed as it grows; a single file is
     picked out of its folder by name.
     """
-    path = table_path(base_dir, name)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    store = table_store(base_dir, name)
+    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    return read_store(spark, replace(store, options={**store.options, **limit}), schema)
 
 
 def _start(df_writer, work_dir: str, name: str, trigger: dict | None) -> StreamingQuery:
@@ -179,9 +176,13 @@ def _commit_version(spark: SparkSession, folder: str, df: DataFrame, version: in
 
 
 def start_leaders(spark: SparkSession, base_dir: str, work_dir: str, n: int = config.TOP_N,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, thresholds: tuple[float, int] | None = None) -> StreamingQuery:
     """Closed-window scores -> ``top`` leaders and ``alerts`` to followers.
 
+    With ``thresholds`` (least surge score, least count) only leaders that
+    pass them alert anyone; a keyword's own row in ``trend_rules`` replaces
+    both, as it stands when each micro-batch is processed.
+
     Followers are the newest completed version of the interest stream's
     snapshot, or, before it has one, the stored table, as they stand when
     each micro-batch is processed.
@@ -195,7 +196,11 @@ def start_leaders(spark: SparkSession, base_dir: str, work_dir: str, n: int = co
         if sets is None:
             sets = read_table(spark, base_dir, "interest_snapshot")
         edges = sets.select(F.explode(F.array_distinct("hashtags")).alias("hashtag"), "userId")
-        alerts = al.fan_out(spark.read.parquet(f"{work_dir}/top/batch={batch_id}"), edges)
+        leaders = spark.read.parquet(f"{work_dir}/top/batch={batch_id}")
+        if thresholds:
+            leaders = al.filter_by_rules(leaders, read_table(spark, base_dir, "trend_rules"),
+                                         default_min_surge=thresholds[0], default_min_count=thresholds[1])
+        alerts = al.fan_out(leaders, edges).sortWithinPartitions("userId")
         alerts.write.mode("overwrite").parquet(f"{work_dir}/alerts/batch={batch_id}")
 
     return _start(scores.writeStream.foreachBatch(each_batch), work_dir, "leaders", trigger)
@@ -403,12 +408,22 @@ def record_stream_copy(spark: SparkSession, base_dir: str, work_dir: str | None
     return spark.read.schema(schemas.ALERT_RECORDS).parquet(f"{work}/records")
 
 
-def end_to_end_resumable(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Every stage from the two logs to alerts; rerun with the same
-    ``work_dir`` to resume from the checkpoints."""
-    work = _work(spark, work_dir, "end_to_end")
+def _whole_chain(spark: SparkSession, base_dir: str, work: str, thresholds: tuple[float, int] | None) -> DataFrame:
     _run(start_interests(spark, base_dir, work), start_ingest(spark, base_dir, work))
     _run(start_snapshots(spark, base_dir, work), start_enrichment(spark, work))
     _run(start_trends(spark, work))
-    _run(start_leaders(spark, base_dir, work))
+    _run(start_leaders(spark, base_dir, work, thresholds=thresholds))
     return spark.read.parquet(f"{work}/alerts").select(*schemas.TREND_ALERT.fieldNames())
+
+
+def end_to_end_resumable(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every stage from the two logs to alerts; rerun with the same
+    ``work_dir`` to resume from the checkpoints."""
+    return _whole_chain(spark, base_dir, _work(spark, work_dir, "end_to_end"), None)
+
+
+def live_rule_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                     thresholds: tuple[float, int] = (0.00001, 5)) -> DataFrame:
+    """As ``end_to_end_resumable``, but only trends that pass their keyword's
+    rule, or else ``thresholds``, alert their followers."""
+    return _whole_chain(spark, base_dir, _work(spark, work_dir, "live_rule_alerts"), thresholds)
