@@ -74,4 +74,9 @@ def all_oracles() -> dict[str, str]:
         "alerts_for_user": sql.STORED_USERS_INBOX_SQL,
         "parse_interest_commands": sql.PARSED_INTEREST_COMMANDS_SQL,
         "stage_metrics": sql.STAGE_ROWS_SQL,
+        "dedup_keys_in_force": sql.DEDUP_KEYS_IN_FORCE_SQL,
+        "keyword_baseline_surge": sql.KEYWORD_BASELINES_SQL,
+        "trend_related_keywords": sql.RELATED_KEYWORDS_SQL,
+        "trend_feed_changes": sql.LEADER_CHANGES_SQL,
+        "trend_corrections": sql.CORRECTED_LEADERS_SQL,
     }

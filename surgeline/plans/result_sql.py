@@ -478,3 +478,44 @@ UNION ALL SELECT 'commands', count(*) FROM command_lines
 UNION ALL SELECT 'changelog', count(*) FROM changelog
 UNION ALL SELECT 'follower_edges', count(*) FROM current_edges
 UNION ALL SELECT 'alerts', count(*) FROM top JOIN current_edges USING (hashtag)"""
+
+DEDUP_KEYS_IN_FORCE_SQL = _ACCEPTED + """
+SELECT userId, text, max(seq) AS seq, max_by(ts_ms, seq) AS acceptedMs, max_by(ts_ms, seq) + 600000 AS expiresMs
+FROM fold WHERE NOT duplicate GROUP BY userId, text
+HAVING max_by(ts_ms, seq) > (SELECT max(ts_ms) FROM post_requests) - 600000"""
+
+KEYWORD_BASELINES_SQL = _ACCEPTED + """,
+baselines AS (
+  SELECT c.windowStart, c.keyword, sum(e.count) / ((c.windowStart - min(e.windowStart)) / 300000) AS baseline
+  FROM counts c JOIN counts e ON e.keyword = c.keyword AND e.windowStart < c.windowStart
+  GROUP BY c.windowStart, c.keyword)
+SELECT windowStart, windowEnd, keyword, count, baseline, count / baseline AS surge
+FROM counts LEFT JOIN baselines USING (windowStart, keyword)"""
+
+RELATED_KEYWORDS_SQL = _ACCEPTED + """
+SELECT a.windowStart, a.keyword AS hashtag, b.keyword AS related, count(*) AS posts, count(*) / any_value(t.count) AS share
+FROM marked a JOIN marked b ON a.seq = b.seq AND a.keyword != b.keyword AND NOT a.late AND NOT b.late
+JOIN top t ON t.windowStart = a.windowStart AND t.hashtag = a.keyword
+GROUP BY ALL"""
+
+LEADER_CHANGES_SQL = _ACCEPTED + """,
+pairs AS (
+  SELECT coalesce(n.windowStart, p.windowStart + 300000) AS windowStart, coalesce(n.hashtag, p.hashtag) AS hashtag,
+         n.rank AS rank, n.count AS count, p.rank AS previous_rank
+  FROM top n FULL JOIN top p ON n.windowStart = p.windowStart + 300000 AND n.hashtag = p.hashtag)
+SELECT windowStart, hashtag,
+       CASE WHEN previous_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left'
+            WHEN rank < previous_rank THEN 'up' ELSE 'down' END AS change, rank, count, previous_rank
+FROM pairs WHERE rank IS DISTINCT FROM previous_rank AND windowStart + 310000 <= (SELECT max(timestamp) FROM rows)"""
+
+CORRECTED_LEADERS_SQL = _ACCEPTED + """,
+recounted AS (
+  SELECT * FROM (
+    SELECT windowStart, keyword AS hashtag, count,
+           row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, keyword) AS rank
+    FROM counts WHERE windowEnd + 10000 <= (SELECT max(timestamp) FROM rows))
+  WHERE rank <= 10)
+SELECT coalesce(p.windowStart, c.windowStart) AS windowStart, coalesce(p.hashtag, c.hashtag) AS hashtag,
+       p.rank AS published_rank, p.count AS published_count, c.rank AS corrected_rank, c.count AS corrected_count
+FROM top p FULL JOIN recounted c ON p.windowStart = c.windowStart AND p.hashtag = c.hashtag
+WHERE p.rank IS DISTINCT FROM c.rank OR p.count IS DISTINCT FROM c.count"""
