@@ -28,7 +28,8 @@ from surgeline.llm.texts import plain_words, read_corpus, slices, utf8
 from surgeline.plans.io import write_and_read
 
 WINDOW = 10
-PART_CHARS = 50_000_000
+#: Building the index of a part takes about 85 MB for each million characters.
+PART_CHARS = 5_000_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 

@@ -12,7 +12,6 @@ Texts without a letter, and null texts, have no language: ``und``, score 0.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,8 +31,6 @@ MAX_WORDS = 150_000
 #: Words times languages in one forward-backward pass.
 PASS_CELLS = 4_000_000
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -219,7 +216,7 @@ def text_language(spark: SparkSession, model: LanguageModel | None, text: Column
             size = 0
             rows = (x for part in slices([column]) for x in zip(part.to_pylist(), lower_utf8(part)))
             for i, (raw, lower) in enumerate(rows):
-                words = plain_words(lower) if model and raw and _LETTER.search(raw) else []
+                words = plain_words(lower) if model and raw and any(map(str.isalpha, raw)) else []
                 for start in range(0, max(len(words), 1), most):
                     if words:
                         waiting.append((i, words[start:start + most]))

@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgeline.sources.tables import table_path
@@ -61,12 +61,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """Texts with their 0/1 label to fit a classifier on.
 
     At most ``per_class`` documents of each class, drawn by a hash of their
-    id from those that are not held out, and none over ``max_chars``
-    characters: the sample fits in memory however large the tables are.
+    id from those that are not held out and have at most ``max_chars``
+    characters.  A class without such texts gives long ones, whole but fewer:
+    about 100 times ``max_chars`` together.  So the sample fits in memory
+    however large the tables are.  Of documents that share an id one counts.
     """
     known = (labels.filter(F.col(label).isNotNull() & ~is_held_out("doc_id"))
              .groupBy("doc_id").agg(F.max(label).alias("_label")))
-    draw = lambda c: known.filter(F.col("_label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-    picked = draw(0).unionByName(draw(1))
-    return (docs.select("doc_id", "text").filter(F.length("text") <= max_chars)
-            .join(F.broadcast(picked), "doc_id").select("text", F.col("_label").alias("label")))
+    sized = (docs.filter(F.col("text").isNotNull()).select("doc_id", F.length("text").cast("long").alias("_chars"))
+             .join(known, "doc_id").withColumn("_long", F.col("_chars") > max_chars))
+    order = ["_long", F.xxhash64("doc_id"), "doc_id", "_chars"]
+    draw = lambda c: sized.filter(F.col("_label") == c).orderBy(*order).limit(per_class)
+    by_class = Window.partitionBy("_label")
+    before = F.coalesce(F.sum("_chars").over(by_class.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    picked = (draw(0).unionByName(draw(1)).withColumns({"_before": before, "_only_long": F.min("_long").over(by_class)})
+              .filter(~F.col("_long") | F.col("_only_long") & (F.col("_before") < 100 * max_chars)))
+    return (docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "_chars", "_label")), "doc_id")
+            .filter(F.length("text") == F.col("_chars")).dropDuplicates(["doc_id"])
+            .select("text", F.col("_label").alias("label")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from surgeline.llm import languages, quality, toxicity
 from surgeline.llm.subwords import ngram_features
+from surgeline.llm.texts import labelled_sample
 
 
 @pytest.fixture(scope="module")
@@ -25,11 +26,18 @@ def accuracy(found, truth, predicted, actual):
 def test_held_out_accuracy(spark, medium):
     labels = spark.read.parquet(os.path.join(medium, "labels.parquet"))
     docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
-    assert accuracy(toxicity.document_toxicity(spark, medium), labels, "predicted", "toxic") > 0.88
     assert accuracy(quality.document_quality(spark, medium), labels, "predicted", "quality") > 0.95
     assert accuracy(languages.document_languages(spark, medium), docs, "lang_pred", "lang") > 0.97
 
 
+def test_held_out_toxic_texts_are_found(spark, data_root):
+    large = os.path.join(data_root, "sf0.1")  # smaller tables hold out too few toxic texts to tell
+    labels = spark.read.parquet(os.path.join(large, "labels.parquet"))
+    found = toxicity.document_toxicity(spark, large).filter("held_out").join(labels, "doc_id")
+    toxic, called, right = found.agg(F.sum("toxic"), F.sum("predicted"), F.sum(F.col("toxic") * F.col("predicted"))).first()
+    assert toxic > 50 and right / toxic > 0.8 and right / called > 0.75
+
+
 def test_misspelled_insults_are_caught():
     # Invented texts; "grumblex" stands for an insult.
     rng = np.random.default_rng(1)
@@ -138,3 +146,20 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, small):
         assert left.columns == columns and 0.7 * before < left.count() <= before, name
     packed = corpus_pipeline.STAGES[-1][1](spark, left, small)
     assert packed.select("doc_id").distinct().count() == left.count()
+
+
+def test_a_class_of_long_texts_is_still_learned(spark):
+    # Invented texts: all toxic ones are long; one id is repeated.
+    rows = [(i, ("bad " if i % 4 == 0 else "good ") * (60 if i % 4 == 0 else 3)) for i in range(80)] + [(4, "bad " * 60)]
+    docs = spark.createDataFrame([*rows, (None, "x"), (99, None)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    count = lambda limit: {r["label"]: r["n"] for r in labelled_sample(docs, labels, "toxic", 10, limit).groupBy("label").agg(
+        F.count("text").alias("n")).collect()}
+    assert count(1000) == {0: 10, 1: 10} and count(100) == {0: 10, 1: 10} and count(15)[1] == 7
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(i, "the words here", "en") for i in range(30)], "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([("½ ² 12",), ("Ⅷ _ !",), (None,), ("the",)], "text string")
+    model = languages.train_languages(docs)
+    assert [r[0] for r in texts.select(languages.text_language(spark, model, "text").language).collect()] == ["und"] * 3 + ["en"]
