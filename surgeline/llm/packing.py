@@ -159,7 +159,7 @@ def token_pieces(text: Column | str, tokenizer: str, end_id: int, capacity: int
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_encoder(tokenizer)
-        for part in slices(texts, 2000, 8_000_000):
+        for part in slices(texts, 1000, 4_000_000):
             rows = []
             for ids in (ids + end for ids in encoder.encode_array(part).to_pylist()):
                 n = len(ids) // 4

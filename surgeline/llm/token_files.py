@@ -186,7 +186,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         encoder = shared_encoder(tokenizer)
 
         def rows() -> Iterator[tuple[int | None, bytes]]:
-            for part in slices(batches, 2000, 8_000_000):
+            for part in slices(batches, 1000, 4_000_000):
                 for name, ids in zip(part["doc_id"].to_pylist(), encoder.encode_array(part["text"]).to_pylist()):
                     yield name, ids + end
 

@@ -22,8 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words that a Python worker remembers at most, about 120 MB.
-MAX_WORDS = 800_000
+#: Distinct words that a Python worker remembers at most, about 50 MB.
+MAX_WORDS = 250_000
 
 _SAFE_CUT = re.compile(r" (?=\S)")
 LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"  # without the capital I with a dot, which becomes two characters
