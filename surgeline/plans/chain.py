@@ -42,16 +42,20 @@ def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return po.enrich_posts(accepted_posts(spark, base_dir))
 
 
-def keyword_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Windowed keyword rows: ``seq, postId, timestamp, keyword, windowStart, windowEnd``."""
-    return tr.with_window(tr.explode_keywords(enriched(spark, base_dir)))
+def keyword_rows(spark: SparkSession, base_dir: str, posts: DataFrame | None = None) -> DataFrame:
+    """Windowed keyword rows: ``seq, postId, timestamp, keyword, windowStart, windowEnd``.
+
+    ``posts``, here and below, are the enriched posts of ``base_dir`` where a
+    job has already written them.
+    """
+    return tr.with_window(tr.explode_keywords(enriched(spark, base_dir) if posts is None else posts))
 
 
 def marked_keyword_rows(spark: SparkSession, base_dir: str,
-                        grace_ms: int = config.GRACE_MS) -> DataFrame:
+                        grace_ms: int = config.GRACE_MS, posts: DataFrame | None = None) -> DataFrame:
     """Keyword rows with ``late`` and ``closed`` flags."""
     splits = order_splits(requests(spark, base_dir), default_chunks(spark))
-    return tr.mark_late(keyword_rows(spark, base_dir), splits, grace_ms)
+    return tr.mark_late(keyword_rows(spark, base_dir, posts), splits, grace_ms)
 
 
 def all_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,9 +63,9 @@ def all_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.keyword_counts(keyword_rows(spark, base_dir))
 
 
-def score_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_feed(spark: SparkSession, base_dir: str, posts: DataFrame | None = None) -> DataFrame:
     """Scores of closed windows from rows that were not late."""
-    kept = marked_keyword_rows(spark, base_dir).filter(F.col("closed") & ~F.col("late"))
+    kept = marked_keyword_rows(spark, base_dir, posts=posts).filter(F.col("closed") & ~F.col("late"))
     return tr.score_counts(tr.keyword_counts(kept))
 
 

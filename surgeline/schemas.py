@@ -1,5 +1,7 @@
 """Fixed record schemas of the engine (field names and order kept)."""
 
+import json
+
 from pyspark.sql import types as T
 
 POST_REQUESTS = T.StructType([
@@ -74,16 +76,32 @@ TREND_RULES = T.StructType([
     T.StructField("minCount", T.LongType()),
 ])
 
-# The alert record as an Avro schema: every field required (not nullable).
-TREND_ALERT_AVRO = """{
-  "type": "record", "name": "TrendAlert", "namespace": "surgeline",
-  "fields": [
-    {"name": "userId", "type": "string"},
-    {"name": "hashtag", "type": "string"},
-    {"name": "windowStart", "type": "long"},
-    {"name": "windowEnd", "type": "long"},
-    {"name": "surgeScore", "type": "float"},
-    {"name": "count", "type": "int"},
-    {"name": "msg", "type": "string"}
-  ]
-}"""
+USER_INTEREST = T.StructType([
+    T.StructField("userId", T.StringType()),
+    T.StructField("hashtags", T.ArrayType(T.StringType())),
+])
+
+_AVRO_TYPES = {
+    T.StringType(): "string", T.LongType(): "long", T.IntegerType(): "int", T.FloatType(): "float",
+    T.ArrayType(T.StringType()): {"type": "array", "items": "string"},
+}
+
+
+def avro_schema(name: str, fields: T.StructType) -> str:
+    """The Avro schema of a record in which every field and array element is required."""
+    return json.dumps({"type": "record", "name": name, "namespace": "surgeline",
+                       "fields": [{"name": f.name, "type": _AVRO_TYPES[f.dataType]} for f in fields]})
+
+
+def _without_seq(fields: T.StructType) -> T.StructType:
+    return T.StructType([f for f in fields if f.name != "seq"])
+
+
+#: The records that the stages hand on, by the name of their Avro schema.
+RECORDS = {
+    "PostCreated": _without_seq(POST_CREATED),
+    "PostEnriched": _without_seq(POST_ENRICHED),
+    "TrendScore": TREND_SCORE,
+    "UserInterest": USER_INTEREST,
+    "TrendAlert": TREND_ALERT,
+}

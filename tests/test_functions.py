@@ -86,14 +86,15 @@ def test_window_start_is_epoch_aligned(spark):
 def test_avro_refuses_null_fields(spark, tmp_path):
     import pytest
 
-    from surgeline.plans.inbox import read_alerts_avro, write_alerts_avro
+    from surgeline.sources.archive import read_avro, write_avro
 
     row = ("u1", "#ai", 0, 300_000, 0.5, 150, "\U0001F525 #ai spiked to 150")
     schema = "userId string, hashtag string, windowStart long, windowEnd long, surgeScore float, count int, msg string"
     good = spark.createDataFrame([row], schema)
-    path = write_alerts_avro(good, str(tmp_path / "good"))
-    back = read_alerts_avro(spark, path).collect()
+    path = str(tmp_path / "good")
+    write_avro(good, "TrendAlert", path)
+    back = read_avro(spark, "TrendAlert", path).collect()
     assert [tuple(r) for r in back] == [row]
     bad = spark.createDataFrame([(None,) + row[1:]], schema)
     with pytest.raises(Exception):
-        write_alerts_avro(bad, str(tmp_path / "bad"))
+        write_avro(bad, "TrendAlert", str(tmp_path / "bad"))
