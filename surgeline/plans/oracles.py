@@ -79,4 +79,9 @@ def all_oracles() -> dict[str, str]:
         "trend_related_keywords": sql.RELATED_KEYWORDS_SQL,
         "trend_feed_changes": sql.LEADER_CHANGES_SQL,
         "trend_corrections": sql.CORRECTED_LEADERS_SQL,
+        "hot_key_dedup_report": sql.REPEAT_CHAINS_SQL,
+        "inbox_backfill": sql.BACKFILLED_INBOX_SQL,
+        "alert_engagement": sql.ALERT_ENGAGEMENT_SQL,
+        "top_topics": sql.TOPICS_SQL,
+        "trending_phrases": sql.TRENDING_PHRASES_SQL,
     }

@@ -519,3 +519,87 @@ SELECT coalesce(p.windowStart, c.windowStart) AS windowStart, coalesce(p.hashtag
        p.rank AS published_rank, p.count AS published_count, c.rank AS corrected_rank, c.count AS corrected_count
 FROM top p FULL JOIN recounted c ON p.windowStart = c.windowStart AND p.hashtag = c.hashtag
 WHERE p.rank IS DISTINCT FROM c.rank OR p.count IS DISTINCT FROM c.count"""
+
+
+# ---- repeats, backfills, engagement, topics and phrases ---------------------
+
+REPEAT_CHAINS_SQL = _CHECKED_POSTS + """,
+valid AS (
+  SELECT *, max(ts_ms) OVER (PARTITION BY userId, text ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS peak
+  FROM checked WHERE error IS NULL),
+numbered AS (
+  SELECT *, sum(CASE WHEN peak IS NULL OR ts_ms >= peak + 600000 THEN 1 ELSE 0 END) OVER (PARTITION BY userId, text ORDER BY seq) AS segment
+  FROM valid),
+segments AS (
+  SELECT userId, text, count(*) AS n, max(ts_ms) >= min_by(ts_ms, seq) + 600000 AS chained FROM numbered GROUP BY userId, text, segment)
+SELECT userId, text, CAST(sum(n) AS BIGINT) AS requests, count(*) AS segments,
+       CAST(sum(CASE WHEN chained THEN n ELSE 0 END) AS BIGINT) AS chained_requests, max(CASE WHEN chained THEN n ELSE 0 END) AS longest_chain
+FROM segments GROUP BY userId, text"""
+
+BACKFILLED_INBOX_SQL = f"""
+WITH replayed AS ({ASOF_FOLLOWER_ALERTS_SQL}),
+delivered AS ({ALERT_INBOX_SQL}),
+passing AS (
+  SELECT a.* FROM replayed a LEFT JOIN trend_rules r ON r.hashtag = a.hashtag
+  WHERE a.surgeScore >= coalesce(r.minSurge, 0.00001) AND a.count >= coalesce(r.minCount, 5)),
+merged AS (
+  SELECT * EXCLUDE (position) FROM delivered
+  UNION ALL BY NAME SELECT * FROM passing p ANTI JOIN delivered d USING (userId, hashtag, windowStart))
+SELECT *, row_number() OVER (PARTITION BY userId ORDER BY windowEnd DESC, count DESC, hashtag) AS position FROM merged"""
+
+ALERT_ENGAGEMENT_SQL = f"""
+WITH alerts AS ({ASOF_FOLLOWER_ALERTS_SQL}),
+posted AS ({ACCEPTED_POSTS_SQL}),
+words AS ({KEYWORD_ROWS_SQL}),
+answers AS (
+  SELECT a.hashtag, a.windowStart, a.userId,
+         coalesce(bool_or(p.timestamp >= a.windowEnd - 1800000 AND p.timestamp < a.windowEnd), false) AS earlier,
+         coalesce(bool_or(p.timestamp >= a.windowEnd AND p.timestamp < a.windowEnd + 1800000), false) AS later
+  FROM alerts a LEFT JOIN (SELECT userId, keyword, posted.timestamp FROM posted JOIN words USING (seq)) p
+    ON p.userId = a.userId AND p.keyword = a.hashtag
+  WHERE a.windowEnd + 1800000 <= (SELECT max(timestamp) FROM posted)
+  GROUP BY ALL)
+SELECT hashtag, windowStart, count(*) AS alerted, count(*) FILTER (earlier) AS posted_before, count(*) FILTER (later) AS posted_after,
+       count(*) FILTER (later AND NOT earlier) AS won_over
+FROM answers GROUP BY ALL"""
+
+TOPICS_SQL = f"""
+WITH RECURSIVE kept AS (
+  SELECT seq, windowStart, keyword FROM ({KEPT_KEYWORD_ROWS_SQL}) WHERE windowStart IN (SELECT windowStart FROM ({TREND_SCORE_FEED_SQL}))),
+sizes AS (SELECT windowStart, keyword, count(*) AS n FROM kept GROUP BY ALL),
+pairs AS (
+  SELECT a.windowStart, a.keyword AS a, b.keyword AS b, count(*) AS n
+  FROM kept a JOIN kept b ON a.seq = b.seq AND a.keyword != b.keyword GROUP BY ALL),
+links AS (
+  SELECT p.windowStart, a, b FROM pairs p JOIN sizes s ON s.windowStart = p.windowStart AND s.keyword = a
+  JOIN sizes t ON t.windowStart = p.windowStart AND t.keyword = b WHERE p.n >= 3 AND p.n * 10 >= s.n + t.n - p.n),
+reached AS (
+  SELECT windowStart, keyword, keyword AS other FROM sizes
+  UNION SELECT r.windowStart, r.keyword, l.b FROM reached r JOIN links l ON l.windowStart = r.windowStart AND l.a = r.other),
+members AS (SELECT windowStart, keyword, min(other) AS id FROM reached GROUP BY ALL),
+found AS (
+  SELECT windowStart, id, list(DISTINCT keyword ORDER BY keyword) AS keywords, count(DISTINCT seq) AS count
+  FROM kept JOIN members USING (windowStart, keyword) GROUP BY ALL),
+names AS (
+  SELECT DISTINCT ON (windowStart, id) windowStart, id, keyword AS topic
+  FROM sizes JOIN members USING (windowStart, keyword) ORDER BY windowStart, id, n DESC, keyword)
+SELECT * FROM (
+  SELECT windowStart, topic, keywords, count, row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, topic) AS rank
+  FROM found JOIN names USING (windowStart, id))
+WHERE rank <= 10"""
+
+TRENDING_PHRASES_SQL = _ACCEPTED + r""",
+runs AS (
+  SELECT timestamp - timestamp % 3600000 AS hourStart, userId,
+         unnest(string_split_regex(regexp_replace(text, '[#@][A-Za-z0-9_]+', '.', 'g'), '[^\p{L}\p{N}\p{Z}]+')) AS run
+  FROM posts),
+words AS (SELECT hourStart, userId, regexp_extract_all(run, '[\p{L}\p{N}]+') AS w FROM runs),
+phrases AS (SELECT hourStart, userId, unnest(list_transform(range(1, len(w)), lambda i: lower(w[i] || ' ' || w[i + 1]))) AS phrase FROM words),
+used AS (SELECT hourStart, phrase, count(DISTINCT userId) AS users FROM phrases GROUP BY ALL),
+risen AS (
+  SELECT u.*, coalesce(b.users, 0) AS users_before, (u.users - coalesce(b.users, 0)) / sqrt(coalesce(b.users, 0) + 1) AS rise
+  FROM used u LEFT JOIN used b ON b.phrase = u.phrase AND b.hourStart = u.hourStart - 3600000
+  WHERE u.hourStart - 3600000 IN (SELECT timestamp - timestamp % 3600000 FROM posts))
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY hourStart ORDER BY rise DESC, users DESC, phrase) AS rank FROM risen WHERE rise > 0)
+WHERE rank <= 10"""

@@ -1,14 +1,18 @@
-"""What lies behind and around the leading keywords: baselines, related keywords, changes and corrections."""
+"""What lies behind and around the leading keywords: baselines, related keywords,
+topics, phrases, mood, forecasts, changes and corrections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgeline import config
 from surgeline.operators import influence
+from surgeline.operators import topics as tp
 from surgeline.operators import trends as tr
+from surgeline.operators.forecast import forecast_counts
 from surgeline.plans import chain
+from surgeline.plans.enrichment import post_sentiments
 from surgeline.plans.io import write_and_read
 
 
@@ -25,8 +29,8 @@ def keyword_baseline_surge(spark: SparkSession, base_dir: str, window_ms: int =
                     (F.col("count") / F.col("baseline")).alias("surge")))
 
 
-def _marked(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = chain.marked_keyword_rows(spark, base_dir)
+def _marked(spark: SparkSession, base_dir: str, posts: DataFrame | None = None) -> DataFrame:
+    rows = chain.marked_keyword_rows(spark, base_dir, posts=posts)
     return write_and_read(spark, rows.select("seq", "timestamp", "keyword", "windowStart", "windowEnd", "late", "closed"), "marked")
 
 
@@ -79,3 +83,63 @@ def mention_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     names = F.concat(F.array("userId"), F.transform("mentions", lambda m: F.substring(m, 2, 1 << 30)))
     accounts = posts.select(F.explode(F.transform(names, influence.account)).alias("account")).distinct()
     return influence.influence(accounts, influence.mention_links(posts))
+
+
+def top_topics(spark: SparkSession, base_dir: str, min_posts: int = 3, min_share: float = 0.1, n: int = config.TOP_N) -> DataFrame:
+    """The ``n`` leading topics of each closed window; keywords that share enough posts are one topic.
+
+    Two keywords are linked by at least ``min_posts`` common posts that are at
+    least ``min_share`` of the posts with either.
+    """
+    kept = _marked(spark, base_dir).filter("closed AND NOT late").select("windowStart", "seq", "keyword")
+    found = tp.topics(tp.keyword_links(kept, min_posts, min_share))
+    rows = kept.join(found, ["windowStart", "keyword"], "left").withColumn("topic", F.coalesce("topic", "keyword"))
+    names = rows.groupBy("windowStart", "topic", "keyword").agg(F.count(F.lit(1)).alias("posts"))
+    first = F.min(F.struct((-F.col("posts")).alias("posts"), "keyword"))["keyword"]
+    named = names.groupBy("windowStart", "topic").agg(first.alias("name"), F.array_sort(F.collect_list("keyword")).alias("keywords"))
+    sizes = rows.groupBy("windowStart", "topic").agg(F.count_distinct("seq").alias("count"))
+    ranked = tr.rank_top_n(sizes.join(named, ["windowStart", "topic"]), n, key_col="name")
+    return ranked.select("windowStart", F.col("name").alias("topic"), "keywords", "count", F.col("rank").cast("int").alias("rank"))
+
+
+def trend_mood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each leading keyword with the sentiment of the posts behind it."""
+    posts = write_and_read(spark, chain.enriched(spark, base_dir), "posts")
+    kept = _marked(spark, base_dir, posts).filter("closed AND NOT late")
+    top = _leaders(kept).select("windowStart", "hashtag")
+    behind = kept.withColumnRenamed("keyword", "hashtag").join(top, ["windowStart", "hashtag"]).select("seq", "windowStart", "hashtag")
+    score = F.col("sentimentScore")
+    return (behind.join(post_sentiments(spark, base_dir, posts), "seq").groupBy("hashtag", "windowStart")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_if(score > 0).alias("positive"), F.count_if(score < 0).alias("negative"),
+                 F.avg(score).alias("mood")))
+
+
+def trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each keyword's count in the coming window, and how the forecasts of earlier windows fared."""
+    scores = write_and_read(spark, chain.score_feed(spark, base_dir).select("windowStart", "hashtag", "count"), "scores")
+    return forecast_counts(scores, config.WINDOW_MS)
+
+
+def word_pairs(text: Column) -> Column:
+    """Lower-cased pairs of words with only separators between them; hashtags and mentions part words."""
+    plain = F.regexp_replace(text, r"[#@][A-Za-z0-9_]+", ".")
+    runs = F.transform(F.split(plain, r"[^\p{L}\p{N}\p{Z}]+"), lambda run: F.regexp_extract_all(run, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    return F.flatten(F.transform(runs, lambda words: F.transform(
+        F.slice(words, 2, F.size(words)), lambda word, i: F.lower(F.concat(F.get(words, i), F.lit(" "), word)))))
+
+
+def trending_phrases(spark: SparkSession, base_dir: str, period_ms: int = 3_600_000, n: int = config.TOP_N) -> DataFrame:
+    """The word pairs that gained most users from one hour to the next."""
+    hour = (F.floor(F.col("timestamp") / period_ms) * period_ms).alias("hourStart")
+    posts = write_and_read(spark, chain.accepted_posts(spark, base_dir).select(hour, "userId", "text"), "posts")
+    users = (posts.select("hourStart", "userId", F.explode(word_pairs(F.col("text"))).alias("phrase"))
+             .groupBy("hourStart", "phrase").agg(F.count_distinct("userId").alias("users")))
+    by_phrase = Window.partitionBy("phrase").orderBy("hourStart")
+    last_hour = F.lag("hourStart").over(by_phrase) == F.col("hourStart") - period_ms
+    before = F.coalesce(F.when(last_hour, F.lag("users").over(by_phrase)), F.lit(0))
+    risen = (users.withColumn("users_before", before.cast("long"))
+             .withColumn("rise", (F.col("users") - F.col("users_before")) / F.sqrt(F.col("users_before") + 1)).filter("rise > 0"))
+    comparable = posts.select((F.col("hourStart") + period_ms).alias("hourStart")).distinct()
+    order = Window.partitionBy("hourStart").orderBy(F.desc("rise"), F.desc("users"), "phrase")
+    return (risen.join(comparable, "hourStart", "left_semi").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+            .select("hourStart", "phrase", "users", "users_before", "rise", "rank"))
