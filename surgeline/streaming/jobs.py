@@ -76,8 +76,8 @@ def _start(df_writer, work_dir: str, name: str, trigger: dict | None) -> Streami
 
 # ---- ingest and enrichment -------------------------------------------------
 
-def start_ingest(spark: SparkSession, base_dir: str, work_dir: str,
-                 trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+def start_ingest(spark: SparkSession, base_dir: str, work_dir: str, trigger: dict | None = None, max_files: int | None = None,
+                 in_force: DataFrame | None = None, most_lag_ms: int | None = None) -> StreamingQuery:
     """Request log -> ``checked`` folder, one row per distinct request.
 
     Accepted posts have ``outcome = 'accepted'`` and a ``postId``; refused
@@ -85,18 +85,34 @@ def start_ingest(spark: SparkSession, base_dir: str, work_dir: str,
     user's text are refused by per-fingerprint state holding the last
     accepted time.
     Copies of a valid line share its fingerprint, so that state also drops
-    them (the log arrives in seq order); only refused lines keep
-    deduplication state per seq.
+    them; only refused lines keep deduplication state per seq.
+
+    ``in_force`` are the keys a backfill left behind (a stored table of
+    ``dedup_keys_in_force``), from which the job takes over at the first line
+    after that log.
+
+    By default keys are kept for ever.  With ``most_lag_ms``, the most that a
+    line's clock lags behind the newest one, keys and refused lines are
+    forgotten when no later line can meet them; Spark then leaves out lines
+    that lag more and counts them in its progress reports.
     """
     raw = read_log_stream(spark, base_dir, "post_requests", schemas.POST_REQUESTS, max_files)
     parsed = parse_post_requests(raw)
     checked = parsed.withColumn("error", post_error(F.col("userId"), F.col("text"), F.col("malformed")))
-    valid = checked.filter(F.col("error").isNull()).select("seq", "ts_ms", "userId", "text")
+    expires = most_lag_ms is not None
+    if expires:
+        checked = (checked.withColumn("event_time", F.timestamp_millis("ts_ms"))
+                   .withWatermark("event_time", f"{most_lag_ms} milliseconds"))
+    valid = checked.filter(F.col("error").isNull()).drop("malformed", "error")
+    if in_force is not None:
+        valid = valid.join(in_force.select("userId", "text", F.col("seq").alias("seq_before"), F.col("acceptedMs").alias("accepted_before")),
+                           ["userId", "text"], "left")
     flagged = valid.groupBy("userId", "text").applyInPandasWithState(
-        st.dedupe_with_state(), st.CHECKED_POST, st.DEDUP_STATE, "append", GroupStateTimeout.NoTimeout)
-    invalid = (checked.filter(F.col("error").isNotNull())
-               .select("seq", "ts_ms", "userId", "text", "error").dropDuplicates(["seq"]))
-    rows = flagged.unionByName(invalid).select(
+        st.dedupe_with_state(expires=expires), st.CHECKED_POST, st.DEDUP_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout)
+    refused = checked.filter(F.col("error").isNotNull())
+    refused = refused.dropDuplicatesWithinWatermark(["seq"]) if expires else refused.dropDuplicates(["seq"])
+    rows = flagged.unionByName(refused.select("seq", "ts_ms", "userId", "text", "error")).select(
         "seq",
         F.when(F.col("error").isNull(), tx.post_id(F.col("seq"))).alias("postId"),
         "userId", "text", F.col("ts_ms").alias("timestamp"), "error",

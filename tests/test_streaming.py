@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from surgeline.plans import chain, inbox, ingest, interests
+from surgeline.plans.io import write_and_read
 from surgeline.streaming import jobs
 
 
@@ -141,3 +143,41 @@ def test_end_to_end_rerun_repeats_nothing(spark, small, tmp_path):
     assert again.select(*key).distinct().count() == n
     top = spark.read.parquet(f"{work}/top").select("hashtag", "windowStart").distinct().count()
     assert top > 0 and n > 0
+
+
+def test_ingest_takes_over_from_a_backfill(spark, split_input, tmp_path):
+    parts = sorted(os.listdir(f"{split_input}/post_requests.parquet"))
+    for folder, names in (("old", parts[:2]), ("new", parts[2:])):
+        os.makedirs(tmp_path / folder / "post_requests.parquet")
+        for name in names:
+            os.link(f"{split_input}/post_requests.parquet/{name}", tmp_path / folder / "post_requests.parquet" / name)
+    keys = ingest.dedup_keys_in_force(spark, str(tmp_path / "old"), most_lag_ms=1_800_000)
+    keys = write_and_read(spark, keys, "keys")
+    jobs.start_ingest(spark, str(tmp_path / "new"), str(tmp_path / "work"), max_files=1, in_force=keys).awaitTermination()
+    lines = chain.requests(spark, str(tmp_path / "old"))
+    end = lines.agg(F.max("seq")).first()[0]
+    for got, whole in ((jobs.accepted_posts(spark, str(tmp_path / "work"), stream=False), ingest.post_ingest(spark, split_input)),
+                       (jobs.quarantine(spark, str(tmp_path / "work")), ingest.rejected_posts(spark, split_input))):
+        assert _bag(got.filter(F.col("seq") > end), ["seq"]) == _bag(whole.filter(F.col("seq") > end), ["seq"])
+
+
+def test_ingest_forgets_keys_that_no_line_can_meet(spark, split_input, tmp_path):
+    query = jobs.start_ingest(spark, split_input, str(tmp_path / "work"), max_files=1, most_lag_ms=1_800_000)
+    query.awaitTermination()
+    got = jobs.accepted_posts(spark, str(tmp_path / "work"), stream=False)
+    assert _bag(got, ["seq", "postId"]) == _bag(ingest.post_ingest(spark, split_input), ["seq", "postId"])
+    operators = [op for p in query.recentProgress for op in p["stateOperators"]]
+    assert sum(op["numRowsRemoved"] for op in operators) > 0
+    assert sum(op["numRowsDroppedByWatermark"] for op in operators) == 0
+
+
+def test_lines_out_of_order_are_refused_not_lost(spark, tmp_path):
+    batches = [[(5, 0), (9, 700_000)], [(9, 700_000), (7, 650_000), (12, 1_400_000)]]
+    body = '{"userId": "ann", "text": "hello"}'
+    os.makedirs(tmp_path / "in" / "post_requests.parquet")
+    for i, batch in enumerate(batches):
+        table = pa.table({"seq": [s for s, _ in batch], "ts_ms": [t for _, t in batch], "body": [body] * len(batch)})
+        _write_in_order(table, str(tmp_path / "in" / "post_requests.parquet" / f"part-{i}.parquet"), i)
+    jobs.start_ingest(spark, str(tmp_path / "in"), str(tmp_path / "work"), max_files=1).awaitTermination()
+    assert _bag(jobs.accepted_posts(spark, str(tmp_path / "work"), stream=False), ["seq"]) == [(5,), (9,), (12,)]
+    assert _bag(jobs.quarantine(spark, str(tmp_path / "work")), ["seq", "error"]) == [(7, "out_of_order")]
