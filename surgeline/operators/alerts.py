@@ -41,8 +41,8 @@ def filter_by_rules(trends: DataFrame, rules: DataFrame | None, **defaults) -> D
     return resolve_rules(trends, rules, **defaults).filter(passes_rule()).select(*trends.columns)
 
 
-def fan_out(trends: DataFrame, edges: DataFrame) -> DataFrame:
-    """One alert per trend and follower of its exact keyword.
+def fan_out(trends: DataFrame, edges: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One alert per trend and follower of its exact keyword, with the trend's ``carry`` columns.
 
     ``edges`` is ``hashtag, userId``.  The join is on the keyword; a hot
     keyword's followers are split across tasks by adaptive skew handling,
@@ -51,7 +51,7 @@ def fan_out(trends: DataFrame, edges: DataFrame) -> DataFrame:
     joined = trends.join(edges, "hashtag")
     return joined.select(
         "userId", "hashtag", "windowStart", "windowEnd", "surgeScore", "count",
-        alert_message(F.col("hashtag"), F.col("count")).alias("msg"))
+        alert_message(F.col("hashtag"), F.col("count")).alias("msg"), *carry)
 
 
 def fan_out_asof(trends: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ def all_oracles() -> dict[str, str]:
         "inbox_keyword_reach": sql.INBOX_KEYWORD_REACH_SQL,
         "alert_delivery_lag": sql.ALERT_DELIVERY_LAG_SQL,
         "record_stream_copy": sql.DISTINCT_ALERT_RECORDS_SQL,
+        "record_compaction": sql.DISTINCT_ALERT_RECORDS_SQL,
         "avro_round_trip": sql.ALERT_RECORD_FIELDS_SQL,
         "dedupe_posts": sql.DEDUPED_POSTS_SQL,
         "post_ingest": sql.ACCEPTED_POSTS_SQL,

@@ -176,12 +176,12 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(f"{folder}/v={row['v']}")
 
 
-def _version_done(spark: SparkSession, folder: str, version: int) -> bool:
+def version_done(spark: SparkSession, folder: str, version: int) -> bool:
     versions = read_existing(spark, f"{folder}/_versions", "version long")
     return versions is not None and versions.filter(F.col("version") == version).limit(1).count() > 0
 
 
-def _commit_version(spark: SparkSession, folder: str, df: DataFrame, version: int) -> None:
+def commit_version(spark: SparkSession, folder: str, df: DataFrame, version: int) -> None:
     """Write version ``version`` of a table, then record it as complete.
 
     Readers only pick versions recorded in ``_versions``, so they never see
@@ -191,6 +191,14 @@ def _commit_version(spark: SparkSession, folder: str, df: DataFrame, version: in
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{folder}/_versions")
 
 
+def followers_now(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
+    """(hashtag, userId) of the newest completed snapshot, or, before there is one, of the stored table."""
+    sets = latest_version(spark, f"{work_dir}/snapshot")
+    if sets is None:
+        sets = read_table(spark, base_dir, "interest_snapshot")
+    return sets.select(F.explode(F.array_distinct("hashtags")).alias("hashtag"), "userId")
+
+
 def start_leaders(spark: SparkSession, base_dir: str, work_dir: str, n: int = config.TOP_N,
                   trigger: dict | None = None, thresholds: tuple[float, int] | None = None) -> StreamingQuery:
     """Closed-window scores -> ``top`` leaders and ``alerts`` to followers.
@@ -208,10 +216,7 @@ def start_leaders(spark: SparkSession, base_dir: str, work_dir: str, n: int = co
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         top = tr.rank_top_n(batch, n).drop("rank")
         top.write.mode("overwrite").parquet(f"{work_dir}/top/batch={batch_id}")
-        sets = latest_version(spark, f"{work_dir}/snapshot")
-        if sets is None:
-            sets = read_table(spark, base_dir, "interest_snapshot")
-        edges = sets.select(F.explode(F.array_distinct("hashtags")).alias("hashtag"), "userId")
+        edges = followers_now(spark, base_dir, work_dir)
         leaders = spark.read.parquet(f"{work_dir}/top/batch={batch_id}")
         if thresholds:
             leaders = al.filter_by_rules(leaders, read_table(spark, base_dir, "trend_rules"),
@@ -262,12 +267,12 @@ def start_snapshots(spark: SparkSession, base_dir: str, work_dir: str,
     log = spark.readStream.schema(schemas.CHANGELOG).parquet(f"{work_dir}/changelog")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if _version_done(spark, folder, batch_id):
+        if version_done(spark, folder, batch_id):
             return
         base = latest_version(spark, folder)
         if base is None:
             base = read_table(spark, base_dir, "interest_snapshot")
-        _commit_version(spark, folder, upsert_snapshot(base, batch), batch_id)
+        commit_version(spark, folder, upsert_snapshot(base, batch), batch_id)
 
     return _start(log.writeStream.foreachBatch(each_batch), work_dir, "snapshots", trigger)
 
@@ -310,7 +315,7 @@ def start_inbox(spark: SparkSession, base_dir: str, work_dir: str, trigger: dict
     records = read_log_stream(spark, base_dir, "alert_records", schemas.ALERT_RECORDS, max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if _version_done(spark, folder, batch_id):
+        if version_done(spark, folder, batch_id):
             return
         fresh = ib.unique_alerts(ib.distinct_records(batch)).withColumn("bucket", _bucket("userId", buckets))
         previous = latest_inbox(spark, folder)

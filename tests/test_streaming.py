@@ -2,14 +2,15 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from surgeline.plans import chain, inbox, ingest, interests
+from surgeline.plans import chain, inbox, ingest, interests, trends
 from surgeline.plans.io import write_and_read
-from surgeline.streaming import jobs
+from surgeline.streaming import breakouts, compaction, jobs
 
 
 def _split_table(src, dst_dir, name, parts):
@@ -181,3 +182,54 @@ def test_lines_out_of_order_are_refused_not_lost(spark, tmp_path):
     jobs.start_ingest(spark, str(tmp_path / "in"), str(tmp_path / "work"), max_files=1).awaitTermination()
     assert _bag(jobs.accepted_posts(spark, str(tmp_path / "work"), stream=False), ["seq"]) == [(5,), (9,), (12,)]
     assert _bag(jobs.quarantine(spark, str(tmp_path / "work")), ["seq", "error"]) == [(7, "out_of_order")]
+
+
+def _add_parts(split_input, live, name, first, last):
+    """Move the log on: link some parts of a table into a second input folder."""
+    os.makedirs(f"{live}/{name}.parquet", exist_ok=True)
+    for part in sorted(os.listdir(f"{split_input}/{name}.parquet"))[first:last]:
+        os.link(f"{split_input}/{name}.parquet/{part}", f"{live}/{name}.parquet/{part}")
+
+
+def test_early_alerts_come_once_at_the_breakout(spark, split_input, small, tmp_path):
+    live, work = str(tmp_path / "live"), str(tmp_path / "work")
+    for first, last in ((0, 2), (2, 4)):
+        for name in ("post_requests", "interest_commands"):
+            _add_parts(split_input, live, name, first, last)
+        if first == 0:
+            for name in ("interest_snapshot", "trend_rules"):
+                os.symlink(f"{small}/{name}.parquet", f"{live}/{name}.parquet")
+        got = breakouts.early_trend_alerts(spark, live, work, thresholds=(0.00001, 2)).collect()
+
+    rules = {r["hashtag"]: (r["minSurge"], r["minCount"]) for r in spark.read.parquet(f"{small}/trend_rules.parquet").collect()}
+    counts, expected = {}, {}
+    for r in sorted(trends.tumbling_windows(spark, small).collect(), key=lambda r: r["seq"]):
+        key = (r["keyword"], r["windowStart"])
+        counts[key] = counts.get(key, 0) + 1
+        surge, least = rules.get(r["keyword"], (0.00001, 2))
+        if key not in expected and counts[key] >= least and np.float32(counts[key] / 300) >= surge:
+            expected[key] = (counts[key], r["timestamp"])
+    alerted = {(r["hashtag"], r["windowStart"]): (r["count"], r["breakoutMs"]) for r in got}
+    assert alerted and alerted.items() <= expected.items()
+    assert len({(r["userId"], r["hashtag"], r["windowStart"]) for r in got}) == len(got)
+    ever = {(r["hashtag"], r["userId"]) for r in chain.ever_edges(spark, small).collect()}
+    assert {(r["hashtag"], r["userId"]) for r in got} <= ever
+    sets = [{(r["userId"], t) for r in frame.collect() for t in r["hashtags"] or []}
+            for frame in (chain.snapshot(spark, small), interests.interest_snapshot_upsert(spark, small))]
+    touched = {r["userId"] for r in chain.commands(spark, small).collect()}
+    steady = {(u, t) for u, t in sets[0] & sets[1] if u not in touched}
+    must = {(u, h, w) for h, w in expected for u, t in steady if t == h}
+    assert must <= {(r["userId"], r["hashtag"], r["windowStart"]) for r in got}
+
+
+def test_compaction_keeps_every_record_once(spark, split_input, tmp_path):
+    live, folder = str(tmp_path / "live"), str(tmp_path / "records")
+    cols = ["recordOffset", "userId", "hashtag", "windowStart", "count", "msg"]
+    for first, last in ((0, 3), (3, 4)):
+        _add_parts(split_input, live, "alert_records", first, last)
+        compaction.start_filling(spark, live, folder, max_files=1).awaitTermination()
+        expected = _bag(inbox.records(spark, live).dropDuplicates(["recordOffset"]), cols)
+        assert _bag(compaction.read_records(spark, folder), cols) == expected
+        assert compaction.compact(spark, folder) and not compaction.compact(spark, folder)
+        assert _bag(compaction.read_records(spark, folder), cols) == expected
+        assert len(compaction.read_records(spark, folder).inputFiles()) == 1
