@@ -30,6 +30,9 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: End of the labels of opening sentences.
 OPENING = "-opening"
 
+#: The label of a notice that grants nothing.
+RESERVED = "reserved"
+
 _MIT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
         "associated documentation files [{name:4}] to deal in [{name:3}] software without restriction")
 _ISC = ("permission to use copy modify and or distribute this software for any purpose with or without fee "
@@ -85,7 +88,7 @@ TEMPLATES = {
     "cc-notice": "licensed under [a] [the] [creative commons] cc by [{terms:2}] {version:2}",
     "cc-long-notice": "licensed under [a] [the] creative commons attribution [{terms:4}] {version:2} [international] "
                       "license",
-    "reserved": "[copyright {holder:8}] all rights reserved",
+    RESERVED: "[copyright {holder:8}] all rights reserved",
 }
 
 
@@ -187,10 +190,12 @@ def scan_text(text: bytes, automata: list[Automaton]) -> dict:
                for a in automata if a.anchor in joined for i, j in a.find(words)]
     whole = {n["first_word"] for n in notices if not n["label"].endswith(OPENING)}
     notices = [n for n in notices if not n["label"].endswith(OPENING) or n["first_word"] not in whole]
+    labels = {n["label"] for n in notices} - {RESERVED}
+    granted = any(not label.endswith(OPENING) for label in labels)
     return {"n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
             "last_word": max(places, default=None), "base_labels": base,
             "labels": sorted({*base, *(n["label"] for n in notices)}), "notices": notices,
-            "score": 1.0 if whole else 0.5 if base or notices else 0.0}
+            "score": 1.0 if granted else 0.5 if base or labels else 0.1 if notices else 0.0}
 
 
 def license_scan(text: Column | str, templates: dict[str, str] | None = None) -> Column:
