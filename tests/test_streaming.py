@@ -58,6 +58,21 @@ def test_ingest_stream_with_restart_equals_batch(spark, split_input, tmp_path):
     assert _bag(refused, ["seq", "error"]) == _bag(ingest.rejected_posts(spark, split_input), ["seq", "error"])
 
 
+def _buckets_kept(query):
+    return {op["operatorName"]: op["numRowsTotal"] for op in query.lastProgress["stateOperators"]}["applyInPandasWithState"]
+
+
+def test_fingerprints_share_the_state_of_a_few_buckets(spark, split_input, tmp_path):
+    work = str(tmp_path / "work")
+    query = jobs.start_ingest(spark, split_input, work, max_files=2, buckets=5)
+    query.awaitTermination()
+    assert _buckets_kept(query) == 5
+    cols = ["seq", "postId", "userId", "text", "timestamp"]
+    assert _bag(jobs.accepted_posts(spark, work, stream=False), cols) == _bag(ingest.post_ingest(spark, split_input), cols)
+    refused = jobs.quarantine(spark, work)
+    assert _bag(refused, ["seq", "error"]) == _bag(ingest.rejected_posts(spark, split_input), ["seq", "error"])
+
+
 def test_interest_stream_equals_batch(spark, split_input, tmp_path):
     work = str(tmp_path / "work")
     jobs.start_interests(spark, split_input, work, max_files=1).awaitTermination()
