@@ -73,6 +73,15 @@ def test_fingerprints_share_the_state_of_a_few_buckets(spark, split_input, tmp_p
     assert _bag(refused, ["seq", "error"]) == _bag(ingest.rejected_posts(spark, split_input), ["seq", "error"])
 
 
+def test_users_share_the_state_of_a_few_buckets(spark, split_input, tmp_path):
+    work = str(tmp_path / "work")
+    query = jobs.start_interests(spark, split_input, work, max_files=2, buckets=5)
+    query.awaitTermination()
+    assert _buckets_kept(query) == 5
+    cols = ["seq", "userId", "hashtags", "deleted"]
+    assert _bag(spark.read.parquet(f"{work}/changelog"), cols) == _bag(interests.changelog(spark, split_input), cols)
+
+
 def test_interest_stream_equals_batch(spark, split_input, tmp_path):
     work = str(tmp_path / "work")
     jobs.start_interests(spark, split_input, work, max_files=1).awaitTermination()
