@@ -44,6 +44,13 @@ def _bag(df, cols):
     return sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.select(*cols).collect())
 
 
+def test_ingest_stream_parses_the_log_once(spark, small, tmp_path, capsys):
+    query = jobs.start_ingest(spark, small, str(tmp_path / "work"))
+    query.awaitTermination()
+    query.explain()
+    assert capsys.readouterr().out.count("from_json") == 1
+
+
 def test_ingest_stream_with_restart_equals_batch(spark, split_input, tmp_path):
     work = str(tmp_path / "work")
     q = jobs.start_ingest(spark, split_input, work, trigger={"availableNow": True}, max_files=2)
