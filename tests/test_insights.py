@@ -21,6 +21,7 @@ def test_chains_of_repeats_cross_ranges(spark):
     whole = rows(chained_repeats(frame, ["k"]))
     assert ("k", 4, 2, 3, 3) in whole
     assert rows(chained_repeats(frame, ["k"], range_rows=7)) == whole
+    assert rows(chained_repeats(frame.union(frame), ["k"])) == whole
 
 
 def test_mood_follows_from_the_scores_of_the_posts(spark, small):
