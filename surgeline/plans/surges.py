@@ -132,8 +132,10 @@ def trending_phrases(spark: SparkSession, base_dir: str, period_ms: int = 3_600_
     """The word pairs that gained most users from one hour to the next."""
     hour = (F.floor(F.col("timestamp") / period_ms) * period_ms).alias("hourStart")
     posts = write_and_read(spark, chain.accepted_posts(spark, base_dir).select(hour, "userId", "text"), "posts")
-    users = (posts.select("hourStart", "userId", F.explode(word_pairs(F.col("text"))).alias("phrase"))
-             .groupBy("hourStart", "phrase").agg(F.count_distinct("userId").alias("users")))
+    # Posts are gathered by user before their phrases multiply, so only counts of phrases are shuffled after that.
+    by_user = posts.repartition("hourStart", "userId").distinct()
+    users = (by_user.select("hourStart", "userId", F.explode(word_pairs(F.col("text"))).alias("phrase")).distinct()
+             .groupBy("hourStart", "phrase").agg(F.count(F.lit(1)).alias("users")))
     by_phrase = Window.partitionBy("phrase").orderBy("hourStart")
     last_hour = F.lag("hourStart").over(by_phrase) == F.col("hourStart") - period_ms
     before = F.coalesce(F.when(last_hour, F.lag("users").over(by_phrase)), F.lit(0))

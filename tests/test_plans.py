@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, no row-at-a-time Python, bounded top-k."""
 
+import re
+
 from surgeline.plans import chain, trends
 
 
@@ -49,6 +51,12 @@ def test_bodies_are_parsed_once(spark, small):
         assert query(spark, small)._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
+def test_phrases_are_counted_per_user_without_a_shuffle_of_them(spark, small):
+    from surgeline.plans import surges
+
+    assert "hashpartitioning(hourStart, phrase, userId" not in re.sub(r"#\d+L?", "", _plan(surges.trending_phrases(spark, small)))
+
+
 def test_user_filter_comes_before_the_sort(spark, small):
     from surgeline.operators import inbox as ib
     from surgeline.plans import inbox
