@@ -51,6 +51,10 @@ def test_bodies_are_parsed_once(spark, small):
         assert query(spark, small)._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
+def test_late_keyword_rows_are_stored_without_post_ids(spark, small):
+    assert "postId" not in chain.marked_keyword_rows(spark, small).columns
+
+
 def test_phrases_are_counted_per_user_without_a_shuffle_of_them(spark, small):
     from surgeline.plans import surges
 
