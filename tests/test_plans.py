@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from surgeline.plans import chain, trends
 
 
@@ -73,3 +75,17 @@ def test_user_filter_comes_before_the_sort(spark, small):
     finally:
         ib.with_positions = original
     assert "LeftSemi" in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_alerts_are_keyed_by_user_without_a_shuffle_of_them(spark):
+    from surgeline.operators import alerts as al
+
+    top = spark.createDataFrame([("#a", 0, 300_000, 1.0, 7), ("#b", 0, 300_000, 1.0, 5)],
+                                "hashtag string, windowStart long, windowEnd long, surgeScore float, count int")
+    edges = spark.createDataFrame([(tag, f"u{i}") for i in range(50) for tag in ("#a", "#b")], "hashtag string, userId string")
+    sent, shuffled = al.fan_out_by_user(top, edges), al.fan_out_by_user(top, edges, sent=0)
+    assert "SortMergeJoin" not in _plan(sent)
+    assert sent.count() == 100 and sent.exceptAll(shuffled).count() == 0
+    for alerts in (sent, shuffled):
+        places = alerts.select("userId", F.spark_partition_id().alias("place")).distinct()
+        assert places.count() == 50
