@@ -89,3 +89,12 @@ def test_alerts_are_keyed_by_user_without_a_shuffle_of_them(spark):
     for alerts in (sent, shuffled):
         places = alerts.select("userId", F.spark_partition_id().alias("place")).distinct()
         assert places.count() == 50
+
+
+def test_only_long_texts_are_counted_in_utf16_units(spark):
+    from surgeline.functions.validation import post_error
+
+    texts = spark.createDataFrame([("é" * 280,), ("é" * 281,), ("a" * 280,), ("a" * 281,)], "text string")
+    checked = texts.select(post_error(F.lit("u"), F.col("text"), F.lit(False)).alias("error"))
+    assert [r["error"] for r in checked.collect()] == [None, "too_long", None, "too_long"]
+    assert "octet_length(text" in _plan(checked)
