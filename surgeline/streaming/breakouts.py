@@ -68,8 +68,10 @@ def start_early_alerts(spark: SparkSession, base_dir: str, work_dir: str, thresh
         newest = counts.agg(F.max("newest")).first()[0] or 0
         rows = tr.with_window(tr.explode_keywords(batch)).filter(F.col("timestamp") >= newest - most_lag_ms)
         found = breakouts(rows, counts.drop("newest"), read_table(spark, base_dir, "trend_rules"), thresholds)
-        alerts = al.fan_out(found, jobs.followers_now(spark, base_dir, work_dir), carry=("breakoutMs",))
-        alerts.repartition("userId").write.mode("overwrite").parquet(f"{work_dir}/early/batch={batch_id}")
+        found.write.mode("overwrite").parquet(f"{work_dir}/breakouts/batch={batch_id}")
+        found = spark.read.parquet(f"{work_dir}/breakouts/batch={batch_id}")
+        alerts = al.fan_out_by_user(found, jobs.followers_now(spark, base_dir, work_dir), carry=("breakoutMs",))
+        alerts.write.mode("overwrite").parquet(f"{work_dir}/early/batch={batch_id}")
 
         added = rows.groupBy("windowStart", "keyword").agg(F.count(F.lit(1)).alias("before"), F.max("timestamp").alias("newest"))
         total = (counts.unionByName(added).groupBy("windowStart", "keyword")
