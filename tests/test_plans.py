@@ -98,3 +98,10 @@ def test_only_long_texts_are_counted_in_utf16_units(spark):
     checked = texts.select(post_error(F.lit("u"), F.col("text"), F.lit(False)).alias("error"))
     assert [r["error"] for r in checked.collect()] == [None, "too_long", None, "too_long"]
     assert "octet_length(text" in _plan(checked)
+
+
+def test_alerts_are_not_shuffled_to_find_who_posted(spark, small):
+    from surgeline.plans import alerts
+
+    plan = re.sub(r"#\d+L?", "", _plan(alerts.alert_engagement(spark, small)))
+    assert not re.search(r"hashpartitioning\(userId, hashtag, windowStart, \d", plan)
