@@ -108,8 +108,10 @@ def trend_mood(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = _marked(spark, base_dir, posts).filter("closed AND NOT late")
     top = _leaders(kept).select("windowStart", "hashtag")
     behind = kept.withColumnRenamed("keyword", "hashtag").join(top, ["windowStart", "hashtag"]).select("seq", "windowStart", "hashtag")
+    behind = write_and_read(spark, behind, "behind")
     score = F.col("sentimentScore")
-    return (behind.join(post_sentiments(spark, base_dir, posts), "seq").groupBy("hashtag", "windowStart")
+    scored = post_sentiments(spark, base_dir, posts.join(behind, "seq", "left_semi"))
+    return (behind.join(scored, "seq").groupBy("hashtag", "windowStart")
             .agg(F.count(F.lit(1)).alias("posts"), F.count_if(score > 0).alias("positive"), F.count_if(score < 0).alias("negative"),
                  F.avg(score).alias("mood")))
 

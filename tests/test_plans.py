@@ -105,3 +105,13 @@ def test_alerts_are_not_shuffled_to_find_who_posted(spark, small):
 
     plan = re.sub(r"#\d+L?", "", _plan(alerts.alert_engagement(spark, small)))
     assert not re.search(r"hashpartitioning\(userId, hashtag, windowStart, \d", plan)
+
+
+def test_only_posts_behind_leaders_are_scored(spark, small, monkeypatch):
+    from surgeline.plans import surges
+
+    scored = []
+    original = surges.post_sentiments
+    monkeypatch.setattr(surges, "post_sentiments", lambda s, d, posts: scored.append(posts.count()) or original(s, d, posts))
+    surges.trend_mood(spark, small)
+    assert 0 < scored[0] < chain.accepted_posts(spark, small).count()
