@@ -91,6 +91,13 @@ def test_alerts_are_keyed_by_user_without_a_shuffle_of_them(spark):
         assert places.count() == 50
 
 
+def test_tags_of_commands_are_parsed_once(spark, small):
+    from surgeline.plans import interests
+
+    plan = interests.validate_interest_commands(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2  # the body and its list of tags
+
+
 def test_only_long_texts_are_counted_in_utf16_units(spark):
     from surgeline.functions.validation import post_error
 
