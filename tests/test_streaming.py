@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from surgeline.plans import chain, inbox, ingest, interests, trends
 from surgeline.plans.io import write_and_read
 from surgeline.streaming import breakouts, compaction, jobs
+from surgeline.streaming import state as st
 
 
 def _split_table(src, dst_dir, name, parts):
@@ -215,6 +217,30 @@ def test_lines_out_of_order_are_refused_not_lost(spark, tmp_path):
     assert _bag(jobs.quarantine(spark, str(tmp_path / "work")), ["seq", "error"]) == [(7, "out_of_order")]
 
 
+class _State:
+    """State of one bucket, as Spark hands it to the function."""
+
+    hasTimedOut = exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_only_repeated_or_known_fingerprints_are_decided_in_order(monkeypatch):
+    decided = []
+    original = st._decide
+    monkeypatch.setattr(st, "_decide", lambda pdf, *rest: decided.append(sorted(pdf["seq"])) or original(pdf, *rest))
+    columns = ["seq", "ts_ms", "userId", "text", "error", "fingerprint"]
+    batches = [[(1, 0, "a"), (2, 10, "b"), (3, 20, "b"), (4, 30, "c")], [(4, 30, "c"), (5, 40, "a"), (6, 700_000, "b"), (7, 50, "d")]]
+    state, errors = _State(), {}
+    for batch in batches:
+        pdf = pd.DataFrame([(seq, ts, "ann", text, "", text.encode() * 16) for seq, ts, text in batch], columns=columns)
+        for out in st.dedupe_with_state()((0,), iter([pdf]), state):
+            errors |= dict(zip(out["seq"].tolist(), out["error"]))
+    assert decided == [[2, 3], [4, 5, 6]]
+    assert errors == {1: "", 2: "", 3: "duplicate", 4: "", 5: "duplicate", 6: "", 7: ""}
+
+
 def _add_parts(split_input, live, name, first, last):
     """Move the log on: link some parts of a table into a second input folder."""
     os.makedirs(f"{live}/{name}.parquet", exist_ok=True)
