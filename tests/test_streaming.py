@@ -290,3 +290,11 @@ def test_compaction_keeps_every_record_once(spark, split_input, tmp_path):
         assert compaction.compact(spark, folder) and not compaction.compact(spark, folder)
         assert _bag(compaction.read_records(spark, folder), cols) == expected
         assert len(compaction.read_records(spark, folder).inputFiles()) == 1
+
+
+def test_alert_chain_reads_both_logs_at_once(spark, small, tmp_path, monkeypatch):
+    together = []
+    original = jobs._run
+    monkeypatch.setattr(jobs, "_run", lambda *queries: together.append(len(queries)) or original(*queries))
+    assert jobs.trend_alerts_stream(spark, small, str(tmp_path / "work")).count() > 0
+    assert together[0] == 2
